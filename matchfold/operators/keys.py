@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchfold.session import require_checkpoint_dir
+
 # monotonically_increasing_id() keeps the partition index in the upper 31 bits and the
 # record number within the partition in the lower 33 bits.
 _RECORD_BITS = 33
@@ -36,6 +38,7 @@ def number_rows(df: DataFrame, order_by: list[str | Column], key: str, start: in
     which number.
     """
     spark = df.sparkSession
+    require_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tie, part, pos, offset = "__nr_tie", "__nr_part", "__nr_pos", "__nr_offset"
     order = _order(order_by)

@@ -13,20 +13,10 @@ from pyspark.sql import functions as F
 
 from matchfold.functions.expressions import lenient_number, strict_iso_date
 from matchfold.operators.names import audit_aliases, canonicalize, prepare_aliases
-from matchfold.plans.warehouse import country_rows, dim_player, dim_country
+from matchfold.plans.warehouse import ALIAS_CTE, COUNTRY_NAMES_CTE, country_rows, dim_country, dim_player
 from matchfold.operators.keys import number_rows
 from matchfold.sources.feeds import Feeds
 
-# Common SQL: the alias map with one row per raw spelling.
-ALIAS_CTE = ("alias AS (SELECT raw_name, min(canonical_name) AS canonical_name FROM team_aliases "
-             "WHERE raw_name IS NOT NULL GROUP BY raw_name)")
-
-
-def _canon_sql(expr: str, alias: str) -> str:
-    """SQL for the canonical name of ``expr`` through a LEFT JOIN named ``alias``."""
-    return f"coalesce({alias}.canonical_name, {expr})"
-
-
 # -- names ---------------------------------------------------------------------------------
 
 def raw_team_spellings(feeds: Feeds) -> DataFrame:
@@ -144,27 +134,8 @@ def country_numbers(spark: SparkSession, root: str) -> DataFrame:
     return number_rows(rows, ["country_name"], "country_id").select("country_id", "country_name")
 
 
-COUNTRY_NAMES_CTE = f"""{ALIAS_CTE},
-country_src AS (
-  SELECT team AS raw, 1 AS source, confederation, CAST(fifa_rank AS INTEGER) AS fifa_rank FROM entrants
-  UNION ALL SELECT team, 2, NULL, NULL FROM team_features
-  UNION ALL SELECT team1, 3, NULL, NULL FROM match_results
-  UNION ALL SELECT team2, 4, NULL, NULL FROM match_results),
-country_named AS (
-  SELECT coalesce(al.canonical_name, s.raw) AS country_name, s.source, s.confederation, s.fifa_rank
-  FROM country_src s LEFT JOIN alias al ON s.raw = al.raw_name),
-country_rows AS (
-  SELECT country_name,
-         first({{'c': confederation, 'r': fifa_rank}} ORDER BY confederation NULLS FIRST, fifa_rank NULLS FIRST)
-           FILTER (WHERE source = 1) AS attrs
-  FROM country_named GROUP BY country_name),
-dim_country AS (
-  SELECT row_number() OVER (ORDER BY country_name) AS country_id, country_name,
-         attrs.c AS confederation, attrs.r AS fifa_rank FROM country_rows)"""
-
 NUMBER_COUNTRIES_SQL = f"WITH {COUNTRY_NAMES_CTE} SELECT country_id, country_name FROM dim_country"
 
-DIM_COUNTRY_SQL = f"WITH {COUNTRY_NAMES_CTE} SELECT country_id, country_name, confederation, fifa_rank FROM dim_country"
 
 
 def new_countries(match_results: DataFrame, entrants: DataFrame, team_features: DataFrame,

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from matchfold.functions.expressions import null_if_nan, strict_iso_date
 from matchfold.operators.latest import latest_snapshots
 from matchfold.operators.names import canonicalize, prepare_aliases
-from matchfold.plans.quality import ALIAS_CTE
+from matchfold.plans.warehouse import ALIAS_CTE, LATEST_SNAPSHOTS_CTE
 from matchfold.sources.feeds import Feeds
 
 
-def rank_top(df: DataFrame, group: list[str], value: str, k: int, rank_col: str = "rank") -> DataFrame:
+def rank_top(df: DataFrame, group: list[str], value: str, k: int | None, rank_col: str = "rank") -> DataFrame:
     """Rows of ``df`` whose competition rank by ``value`` (descending) within ``group`` is at most
-    ``k``, ties included: rank = 1 + number of rows of the group with a strictly larger value.
+    ``k`` (every row when ``k`` is None), ties included: rank = 1 + number of rows of the group
+    with a strictly larger value.
 
     Rows with a null value are skipped. The rank is computed over (group, distinct value) counts,
     so even a group holding a third of all rows is ranked from a handful of distinct values.
@@ -27,8 +28,10 @@ def rank_top(df: DataFrame, group: list[str], value: str, k: int, rank_col: str
     valued = df.where(F.col(value).isNotNull())
     counts = valued.groupBy(*group, value).agg(F.count(F.lit(1)).alias("__n"))
     higher = Window.partitionBy(*group).orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = (counts.withColumn(rank_col, (F.coalesce(F.sum("__n").over(higher), F.lit(0)) + 1).cast("int"))
-             .where(F.col(rank_col) <= k).drop("__n"))
+    ranks = counts.withColumn(rank_col, (F.coalesce(F.sum("__n").over(higher), F.lit(0)) + 1).cast("int"))
+    if k is not None:
+        ranks = ranks.where(F.col(rank_col) <= k)
+    ranks = ranks.drop("__n")
     return valued.join(ranks, [*group, value])
 
 
@@ -53,18 +56,6 @@ def assist_leaders(spark: SparkSession, root: str) -> DataFrame:
     return leaderboard(f.player_stats, f.team_aliases, "assists")
 
 
-LATEST_SNAPSHOTS_CTE = """latest AS (
-  SELECT player, team_country, position, club, competition, year,
-         arg_max({'goals': goals, 'assists': assists, 'pens_made': pens_made, 'games': games,
-                  'matchday': matchday, 'as_of': as_of, 'ingested_at': ingested_at},
-                 {'m': matchday, 'i': ingested_at, 'g': coalesce(goals, -9223372036854775807),
-                  'a': coalesce(assists, -9223372036854775807), 'p': coalesce(pens_made, -9223372036854775807),
-                  'gm': coalesce(games, -9223372036854775807), 'o': as_of}) AS s
-  FROM player_stats GROUP BY ALL),
-snap AS (
-  SELECT player, team_country, position, club, competition, year, s.goals, s.assists, s.pens_made, s.games,
-         s.matchday, s.as_of, s.ingested_at FROM latest)"""
-
 MERGE_PLAYER_SNAPSHOTS_SQL = f"""WITH {LATEST_SNAPSHOTS_CTE}
 SELECT * FROM snap"""
 

@@ -353,3 +353,116 @@ def cascade_refresh(spark: SparkSession, root: str) -> DataFrame:
     b.build_all()
     b.build_dim_country()
     return b.warehouse.summary()
+
+
+# -- reference SQL -------------------------------------------------------------------------
+# The same tables stated in plain SQL over the feed tables (used by the test suite).
+
+# Common SQL: the alias map with one row per raw spelling.
+ALIAS_CTE = ("alias AS (SELECT raw_name, min(canonical_name) AS canonical_name FROM team_aliases "
+             "WHERE raw_name IS NOT NULL GROUP BY raw_name)")
+
+
+COUNTRY_NAMES_CTE = f"""{ALIAS_CTE},
+country_src AS (
+  SELECT team AS raw, 1 AS source, confederation, CAST(fifa_rank AS INTEGER) AS fifa_rank FROM entrants
+  UNION ALL SELECT team, 2, NULL, NULL FROM team_features
+  UNION ALL SELECT team1, 3, NULL, NULL FROM match_results
+  UNION ALL SELECT team2, 4, NULL, NULL FROM match_results),
+country_named AS (
+  SELECT coalesce(al.canonical_name, s.raw) AS country_name, s.source, s.confederation, s.fifa_rank
+  FROM country_src s LEFT JOIN alias al ON s.raw = al.raw_name),
+country_rows AS (
+  SELECT country_name,
+         first({{'c': confederation, 'r': fifa_rank}} ORDER BY confederation NULLS FIRST, fifa_rank NULLS FIRST)
+           FILTER (WHERE source = 1) AS attrs
+  FROM country_named GROUP BY country_name),
+dim_country AS (
+  SELECT row_number() OVER (ORDER BY country_name) AS country_id, country_name,
+         attrs.c AS confederation, attrs.r AS fifa_rank FROM country_rows)"""
+
+LATEST_SNAPSHOTS_CTE = """latest AS (
+  SELECT player, team_country, position, club, competition, year,
+         arg_max({'goals': goals, 'assists': assists, 'pens_made': pens_made, 'games': games,
+                  'matchday': matchday, 'as_of': as_of, 'ingested_at': ingested_at},
+                 {'m': matchday, 'i': ingested_at, 'g': coalesce(goals, -9223372036854775807),
+                  'a': coalesce(assists, -9223372036854775807), 'p': coalesce(pens_made, -9223372036854775807),
+                  'gm': coalesce(games, -9223372036854775807), 'o': as_of}) AS s
+  FROM player_stats GROUP BY ALL),
+snap AS (
+  SELECT player, team_country, position, club, competition, year, s.goals, s.assists, s.pens_made, s.games,
+         s.matchday, s.as_of, s.ingested_at FROM latest)"""
+
+EDITION_CTE = """editions_src AS (
+  SELECT competition, year, 0 AS priority, edition, host AS host_nation, champion, runner_up,
+         goals AS total_goals, attendance FROM editions
+  UNION ALL SELECT 'GC', 2026, 1, NULL, 'Joint hosts', NULL, NULL, NULL, NULL),
+editions_best AS (
+  SELECT competition, year,
+         arg_min({'h': host_nation, 'c': champion, 'r': runner_up, 'g': total_goals, 'a': attendance},
+                 {'p': priority, 'e': edition}) AS b
+  FROM editions_src GROUP BY competition, year),
+dim_edition AS (
+  SELECT row_number() OVER (ORDER BY competition NULLS FIRST, year NULLS FIRST) AS edition_id, competition,
+         CAST(year AS INTEGER) AS year, b.h AS host_nation, b.c AS champion, b.r AS runner_up,
+         CAST(b.g AS INTEGER) AS total_goals, b.a AS attendance FROM editions_best)"""
+
+PLAYER_CTE = """player_spellings AS (SELECT DISTINCT player, team_country, position, club FROM player_stats),
+player_rows AS (
+  SELECT DISTINCT sp.player AS player_name, d.country_id, sp.position, sp.club
+  FROM player_spellings sp LEFT JOIN alias a ON sp.team_country = a.raw_name
+  LEFT JOIN dim_country d ON coalesce(a.canonical_name, sp.team_country) = d.country_name),
+dim_player AS (
+  SELECT row_number() OVER (ORDER BY player_name NULLS FIRST, country_id NULLS FIRST, position NULLS FIRST,
+                                     club NULLS FIRST) AS player_id,
+         player_name, country_id, position, club, CAST(NULL AS DATE) AS date_of_birth FROM player_rows)"""
+
+DIM_COUNTRY_SQL = f"WITH {COUNTRY_NAMES_CTE} SELECT country_id, country_name, confederation, fifa_rank FROM dim_country"
+
+DIM_EDITION_SQL = f"WITH {EDITION_CTE} SELECT * FROM dim_edition"
+
+DIM_PLAYER_SQL = f"WITH {COUNTRY_NAMES_CTE}, {PLAYER_CTE} SELECT * FROM dim_player"
+
+_VALID_DATE = ("(regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+               "AND strftime(try_strptime(date, '%Y-%m-%d'), '%Y-%m-%d') = date)")
+
+FACT_MATCHES_SQL = f"""WITH {COUNTRY_NAMES_CTE}, {EDITION_CTE},
+good AS (SELECT * FROM match_results WHERE date IS NULL OR {_VALID_DATE}),
+fact_rows AS (
+  SELECT e.edition_id, h.country_id AS home_country_id, w.country_id AS away_country_id,
+         CAST(g.score1 AS INTEGER) AS home_score, CAST(g.score2 AS INTEGER) AS away_score, g.stage, g.venue,
+         CAST(try_strptime(g.date, '%Y-%m-%d') AS DATE) AS match_date, g.notes
+  FROM good g LEFT JOIN alias a1 ON g.team1 = a1.raw_name LEFT JOIN alias a2 ON g.team2 = a2.raw_name
+  LEFT JOIN dim_country h ON coalesce(a1.canonical_name, g.team1) = h.country_name
+  LEFT JOIN dim_country w ON coalesce(a2.canonical_name, g.team2) = w.country_name
+  LEFT JOIN dim_edition e ON g.competition = e.competition AND g.year = e.year)
+SELECT row_number() OVER (ORDER BY {", ".join(c + " NULLS FIRST" for c in MATCH_ORDER)}) AS match_id, *
+FROM fact_rows"""
+
+FACT_TEAM_STATS_SQL = f"""WITH {COUNTRY_NAMES_CTE}, {EDITION_CTE},
+fact_rows AS (
+  SELECT d.country_id, e.edition_id, CAST(s.goals AS INTEGER) AS goals_for,
+         CAST(s.goals_against AS INTEGER) AS goals_against, CAST(s.shots AS INTEGER) AS shots,
+         CAST(s.possession AS DECIMAL(5,2)) AS possession_pct, CAST(s.cards_yellow AS INTEGER) AS yellow_cards,
+         CAST(s.cards_red AS INTEGER) AS red_cards, CAST(s.avg_age AS DECIMAL(4,1)) AS squad_age_avg,
+         CAST(NULL AS DECIMAL(12,2)) AS market_value, current_date AS stat_date
+  FROM squad_stats s LEFT JOIN alias a ON s.team_country = a.raw_name
+  LEFT JOIN dim_country d ON coalesce(a.canonical_name, s.team_country) = d.country_name
+  LEFT JOIN dim_edition e ON s.competition = e.competition AND s.year = e.year)
+SELECT row_number() OVER (ORDER BY country_id NULLS FIRST, edition_id NULLS FIRST, goals_for NULLS FIRST,
+         goals_against NULLS FIRST, shots NULLS FIRST, possession_pct NULLS FIRST, yellow_cards NULLS FIRST,
+         red_cards NULLS FIRST, squad_age_avg NULLS FIRST, stat_date NULLS FIRST) AS team_stat_id, *
+FROM fact_rows"""
+
+FACT_PLAYER_STATS_SQL = f"""WITH {COUNTRY_NAMES_CTE}, {EDITION_CTE}, {PLAYER_CTE}, {LATEST_SNAPSHOTS_CTE},
+fact_rows AS (
+  SELECT p.player_id, e.edition_id, CAST(s.goals AS INTEGER) AS goals, CAST(s.assists AS INTEGER) AS assists,
+         CAST(s.pens_made AS INTEGER) AS penalties, CAST(s.games AS INTEGER) AS matches_played,
+         current_date AS stat_date
+  FROM snap s LEFT JOIN alias a ON s.team_country = a.raw_name
+  LEFT JOIN dim_country d ON coalesce(a.canonical_name, s.team_country) = d.country_name
+  LEFT JOIN dim_player p ON s.player = p.player_name AND d.country_id = p.country_id
+  LEFT JOIN dim_edition e ON s.competition = e.competition AND s.year = e.year)
+SELECT row_number() OVER (ORDER BY player_id NULLS FIRST, edition_id NULLS FIRST, goals NULLS FIRST,
+         assists NULLS FIRST, penalties NULLS FIRST, matches_played NULLS FIRST, stat_date NULLS FIRST) AS stat_id, *
+FROM fact_rows"""

@@ -36,23 +36,37 @@ def build_session(master: str | None = None, app_name: str = "matchfold",
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder of this session, or None when unset."""
+    """The shared checkpoint folder of this session.
+
+    Taken from the session (``spark.checkpoint.dir``). Only a local session without one gets a
+    fresh folder of its own; a cluster session without one gets None.
+    """
     found = spark.sparkContext.getCheckpointDir()
     if found:
         return found
-    conf = spark.conf.get("spark.checkpoint.dir", None)
+    conf = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
     if conf:
         spark.sparkContext.setCheckpointDir(conf)
         return spark.sparkContext.getCheckpointDir()
+    if spark.sparkContext.master.startswith("local"):
+        return ensure_checkpoint_dir(spark)
     return None
 
 
+def require_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder, or an error saying that jobs need one."""
+    found = checkpoint_dir(spark)
+    if found is None:
+        raise RuntimeError("spark.checkpoint.dir is not set; these jobs need a shared folder to cut lineage")
+    return found
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """Return the session's checkpoint folder; set ``fallback`` (or a fresh local folder) if unset.
 
     Only local runs reach the fallback: on a cluster ``spark.checkpoint.dir`` names shared storage.
     """
-    found = checkpoint_dir(spark)
+    found = spark.sparkContext.getCheckpointDir()
     if found:
         return found
     path = fallback or tempfile.mkdtemp(prefix="matchfold-ckpt-")
@@ -62,7 +76,5 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder for one run's tables."""
-    base = checkpoint_dir(spark)
-    if base is None:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write tables need shared storage")
+    base = require_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/matchfold/{name}-{uuid.uuid4().hex[:12]}"
