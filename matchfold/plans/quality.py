@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from matchfold.functions.expressions import lenient_number, strict_iso_date
 from matchfold.operators.names import audit_aliases, canonicalize, prepare_aliases
-from matchfold.plans.warehouse import ALIAS_CTE, COUNTRY_NAMES_CTE, country_rows, dim_country, dim_player
+from matchfold.plans.warehouse import (ALIAS_CTE, COUNTRY_NAMES_CTE, PLAYER_CTE, country_rows, dim_country,
+                                       dim_player)
 from matchfold.operators.keys import number_rows
 from matchfold.sources.feeds import Feeds
 
@@ -231,6 +232,21 @@ def edition_key_violations(spark: SparkSession, root: str) -> DataFrame:
     return edition_duplicates(Feeds(spark, root).editions)
 
 
+_EDITION_ATTRIBUTES = ["host", "champion", "runner_up", "third_place", "fourth_place", "teams", "matches", "goals",
+                       "goals_per_match", "attendance", "top_scorer", "top_scorer_country", "top_scorer_goals",
+                       "start_date", "end_date", "final_city", "host_won", "format"]
+
+EDITION_KEY_VIOLATIONS_SQL = f"""
+WITH d AS (SELECT competition, year FROM editions GROUP BY competition, year HAVING count(*) > 1)
+SELECT e.competition, e.year, count(*) AS rows, list_sort(list(e.edition)) AS editions,
+       list_sort(list_filter([{", ".join(
+    f"CASE WHEN count(DISTINCT e.{c}) + max(CASE WHEN e.{c} IS NULL THEN 1 ELSE 0 END) > 1 THEN '{c}' END"
+    for c in _EDITION_ATTRIBUTES)}], lambda x: x IS NOT NULL)) AS differing
+FROM editions e JOIN d ON e.competition IS NOT DISTINCT FROM d.competition AND e.year IS NOT DISTINCT FROM d.year
+GROUP BY e.competition, e.year
+"""
+
+
 def orphan_references(editions: DataFrame, match_results: DataFrame, team_features: DataFrame,
                       squad_stats: DataFrame, top_scorers: DataFrame) -> DataFrame:
     """References to editions missing from the editions feed, counted per table and reference.
@@ -377,6 +393,16 @@ def conform_team_stat_types(spark: SparkSession, root: str) -> DataFrame:
     return conformed_team_stats(Feeds(spark, root).squad_stats)
 
 
+CONFORM_TEAM_STAT_TYPES_SQL = """
+SELECT team_country, competition, year, TRY_CAST(possession AS DECIMAL(5,2)) AS possession_pct,
+       TRY_CAST(avg_age AS DECIMAL(4,1)) AS squad_age_avg, TRY_CAST(round_even(xg, 0) AS INTEGER) AS xg_int,
+       (possession IS NOT NULL AND TRY_CAST(possession AS DECIMAL(5,2)) IS NULL)
+       OR (avg_age IS NOT NULL AND TRY_CAST(avg_age AS DECIMAL(4,1)) IS NULL)
+       OR (xg IS NOT NULL AND TRY_CAST(round_even(xg, 0) AS INTEGER) IS NULL) AS overflow
+FROM squad_stats
+"""
+
+
 def null_profile(df: DataFrame) -> DataFrame:
     """Per column: rows, null cells (NaN counted as null) and whether the column is wholly null.
 
@@ -399,6 +425,20 @@ def squad_stats_null_profile(spark: SparkSession, root: str) -> DataFrame:
     return null_profile(Feeds(spark, root).squad_stats)
 
 
+_SQUAD_COLUMNS = [("team", False), ("team_country", False), ("competition", False), ("year", False),
+                  ("players_used", False), ("avg_age", True), ("possession", True), ("games", False),
+                  ("minutes", False), ("goals", False), ("assists", False), ("pens_made", False),
+                  ("pens_att", False), ("cards_yellow", False), ("cards_red", False), ("goals_against", False),
+                  ("shots", False), ("shots_on_target", False), ("passes_completed", False), ("passes_pct", True),
+                  ("tackles", False), ("interceptions", False), ("fouls", False), ("corners", False),
+                  ("offsides", False), ("saves", False), ("clean_sheets", False), ("pens_won", False),
+                  ("pens_conceded", False), ("gk_pens_save_pct", True), ("xg", True), ("xg_against", True)]
+
+SQUAD_STATS_NULL_PROFILE_SQL = "SELECT column_name, rows, nulls, nulls = rows AS all_null FROM (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL"
+    + (f" OR isnan({c})" if is_float else "") + ") AS nulls FROM squad_stats" for c, is_float in _SQUAD_COLUMNS) + ")"
+
+
 # -- players -------------------------------------------------------------------------------
 
 def player_fanout(player_stats: DataFrame, aliases: DataFrame, dim_country_df: DataFrame) -> DataFrame:
@@ -417,6 +457,13 @@ def player_fanout_report(spark: SparkSession, root: str) -> DataFrame:
     return player_fanout(f.player_stats, f.team_aliases, countries)
 
 
+PLAYER_FANOUT_REPORT_SQL = f"""WITH {COUNTRY_NAMES_CTE}, {PLAYER_CTE}
+SELECT p.player_name, d.country_name, count(*) AS dim_rows,
+       coalesce(list_sort(list_distinct(list(p.club) FILTER (WHERE p.club IS NOT NULL))), []) AS clubs
+FROM dim_player p JOIN dim_country d ON p.country_id = d.country_id
+GROUP BY p.player_name, d.country_name HAVING count(*) > 1"""
+
+
 # -- matches -------------------------------------------------------------------------------
 
 def invalid_matches(match_results: DataFrame, editions: DataFrame, entrants: DataFrame,

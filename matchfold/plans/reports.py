@@ -309,6 +309,20 @@ def fixture_schedule_by_team(spark: SparkSession, root: str) -> DataFrame:
     return fixture_schedule(f.fixtures, f.team_aliases)
 
 
+FIXTURE_SCHEDULE_BY_TEAM_SQL = f"""WITH {ALIAS_CTE},
+f AS (SELECT competition, year, coalesce(a1.canonical_name, x.team1) AS c1, coalesce(a2.canonical_name, x.team2) AS c2,
+             CASE WHEN regexp_full_match(x.date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                  AND strftime(try_strptime(x.date, '%Y-%m-%d'), '%Y-%m-%d') = x.date
+                  THEN CAST(try_strptime(x.date, '%Y-%m-%d') AS DATE) END AS d
+      FROM fixtures x LEFT JOIN alias a1 ON x.team1 = a1.raw_name LEFT JOIN alias a2 ON x.team2 = a2.raw_name
+      WHERE x.stage = 'Group Stage'),
+sides AS (SELECT competition, year, c1 AS team, c2 AS opponent, d FROM f
+          UNION ALL SELECT competition, year, c2, c1, d FROM f)
+SELECT competition, year, team, count(*) AS matches, min(d) AS first_date, max(d) AS last_date,
+       list_sort(list_distinct(list(opponent))) AS opponents
+FROM sides GROUP BY competition, year, team"""
+
+
 # -- team statistics -----------------------------------------------------------------------
 
 def _selected_squads(squad_stats: DataFrame, aliases: DataFrame, competition: str, year: int,
