@@ -92,7 +92,12 @@ def key_violations(df: DataFrame, key: list[str], not_null: list[str] | None = N
 
 def check_keys(df: DataFrame, key: list[str], not_null: list[str] | None = None, table: str = "table") -> None:
     """Fail with :class:`ContractViolation` when ``key`` repeats or a not-null column has nulls."""
-    problems = key_violations(df, key, not_null).limit(5).collect()
+    raise_violations(key_violations(df, key, not_null), table)
+
+
+def raise_violations(violations: DataFrame, table: str) -> None:
+    """Raise :class:`ContractViolation` listing up to five problems, if there are any."""
+    problems = violations.limit(5).collect()
     if problems:
         detail = "; ".join(f"{p['rule']} {p['columns']} {p['value'] or ''} x{p['rows']}" for p in problems)
         raise ContractViolation(f"{table}: {detail}")

@@ -36,10 +36,16 @@ def snapshot_rank() -> list[Column]:
     return [F.col("matchday"), F.col("ingested_at"), F.col("goals"), F.col("assists")]
 
 
-def latest_snapshots(player_stats: DataFrame) -> DataFrame:
-    """Current state of each player in each competition edition from cumulative snapshots."""
-    payload = ["goals", "assists", "pens_made", "games", "matchday", "as_of", "ingested_at"]
-    return pick_max(player_stats, SNAPSHOT_KEY, snapshot_rank(), payload).select(*SNAPSHOT_COLUMNS)
+def latest_snapshots(player_stats: DataFrame, payload: list[str] | None = None) -> DataFrame:
+    """Current state of each player in each competition edition from cumulative snapshots.
+
+    ``payload`` narrows the carried columns (rank columns always decide) so that the scan reads
+    only what the caller needs; by default every snapshot column is kept.
+    """
+    if payload is None:
+        payload = ["goals", "assists", "pens_made", "games", "matchday", "as_of", "ingested_at"]
+        return pick_max(player_stats, SNAPSHOT_KEY, snapshot_rank(), payload).select(*SNAPSHOT_COLUMNS)
+    return pick_max(player_stats, SNAPSHOT_KEY, snapshot_rank(), payload)
 
 
 def desc_nulls_lowest(c: str | Column) -> Column:

@@ -7,7 +7,7 @@ and accents count) and there is only one hop, so an alias of an alias yields the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The alias map is broadcast only when it holds at most this many rows; beyond that the

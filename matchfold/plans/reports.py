@@ -40,7 +40,7 @@ def rank_top(df: DataFrame, group: list[str], value: str, k: int | None, rank_co
 def leaderboard(player_stats: DataFrame, aliases: DataFrame, figure: str, k: int = 10) -> DataFrame:
     """Top ``k`` players (ties included) of every competition edition by ``figure`` of their
     latest snapshot, with the canonical country name."""
-    latest = latest_snapshots(player_stats)
+    latest = latest_snapshots(player_stats, payload=[figure])
     top = rank_top(latest, ["competition", "year"], figure, k)
     named = canonicalize(top, "team_country", prepare_aliases(aliases), out="country_name")
     return named.select("competition", "year", "player", "country_name", "club", figure, "rank")
@@ -88,7 +88,7 @@ def approx_distinct_players(spark: SparkSession, root: str) -> DataFrame:
 def approximate_goal_quantiles(player_stats: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median and 90th percentile of the latest goal totals per competition; each estimate is a
     value of the set whose rank is within n / ``accuracy`` of the exact rank."""
-    latest = latest_snapshots(player_stats).where(F.col("goals").isNotNull())
+    latest = latest_snapshots(player_stats, payload=["goals"]).where(F.col("goals").isNotNull())
     return latest.groupBy("competition").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("goals", 0.5, accuracy).cast("bigint").alias("median_goals"),

@@ -9,7 +9,9 @@ gathered anywhere but in the task that reads that file.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -197,3 +199,14 @@ def manifest_status(manifest: DataFrame, landing: DataFrame) -> DataFrame:
     joined = expected.join(counts, expected["file_name"] == counts["__received"], "left")
     return joined.select("file_name", F.when(F.col("__received").isNotNull(), "loaded").otherwise("missing")
                          .alias("status"), "rows")
+
+
+def read_raw_files(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
+    """Raw files under ``path`` as (file_name, received_at, content), the shape of the landing
+    table: the name relative to ``path``, the file's modification time and its bytes."""
+    folder = urlparse(path).path.rstrip("/") + "/"
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+             .option("recursiveFileLookup", "true").load(path))
+    name = F.regexp_replace(F.col("path"), "^.*?" + re.escape(folder), "")
+    return files.select(name.alias("file_name"), F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
+                        "content")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchfold.operators.keys import check_keys, number_rows
+from matchfold.operators.keys import key_violations, number_rows, raise_violations
 
 
 @dataclass(frozen=True)
@@ -78,8 +78,8 @@ CONTRACTS = {c.name: c for c in [
         "squad_age_avg decimal(4,1), market_value decimal(12,2), stat_date date"),
         key="team_stat_id"),
     TableContract("predictions", _schema(
-        "prediction_id bigint, country_id bigint, predicted_stage string, "
-        "win_probability decimal(5,4), predicted_at timestamp_ntz, model_version string, edition_id bigint"),
+        "prediction_id bigint, country_id bigint, edition_id bigint, predicted_stage string, "
+        "win_probability decimal(5,4), model_version string, predicted_at timestamp_ntz"),
         key="prediction_id", natural_key=("country_id", "predicted_stage", "model_version", "edition_id"),
         partition_by=("model_version", "edition_id")),
 ]}
@@ -124,8 +124,9 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     def exists(self, table: str) -> bool:
+        # With the schema given, resolving the path lists files but reads no footers.
         try:
-            self.spark.read.parquet(self.path(table)).schema
+            self.spark.read.schema(CONTRACTS[table].schema).parquet(self.path(table))
             return True
         except AnalysisException:
             return False
@@ -138,11 +139,18 @@ class Warehouse:
         return conform(self.spark.read.schema(contract.schema).parquet(self.path(table)), contract)
 
     def validate(self, table: str, df: DataFrame) -> None:
+        """Fail before writing when a key repeats or a not-null column has nulls (one job)."""
         contract = CONTRACTS[table]
+        problems = []
         if contract.key:
-            check_keys(df, [contract.key], [contract.key], table=table)
+            problems.append(key_violations(df, [contract.key], [contract.key]))
         if contract.natural_key or contract.not_null:
-            check_keys(df, list(contract.natural_key) or [contract.key], list(contract.not_null), table=table)
+            problems.append(key_violations(df, list(contract.natural_key) or [contract.key], list(contract.not_null)))
+        if problems:
+            union = problems[0]
+            for p in problems[1:]:
+                union = union.unionByName(p)
+            raise_violations(union, table)
 
     def _write(self, table: str, df: DataFrame) -> None:
         contract = CONTRACTS[table]

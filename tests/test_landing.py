@@ -109,3 +109,16 @@ def test_manifest_reports_missing_files(spark):
     got = {r.file_name: (r.status, r.rows) for r in manifest_status(manifest, files).collect()}
     assert got == {"p00/teams_0002.csv": ("loaded", 2), "p00/Teams_0002.csv": ("missing", None),
                    "x/none.csv": ("missing", None)}
+
+
+def test_raw_files_from_storage_stage_like_the_landing_table(spark, tmp_path):
+    files = made_up_files(spark)
+    for r in files.collect():
+        target = tmp_path / "in" / r.file_name
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(bytes(r.content))
+    from matchfold.sources.landing import read_raw_files
+    raw = read_raw_files(spark, str(tmp_path / "in"))
+    assert sorted(r.file_name for r in raw.collect()) == ["p00/players_0001.csv", "p00/teams_0002.csv"]
+    want = sorted(map(tuple, stage_frames(files).tables["teams"].collect()))
+    assert sorted(map(tuple, stage_frames(raw).tables["teams"].collect())) == want
