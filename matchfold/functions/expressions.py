@@ -16,8 +16,10 @@ LENIENT_NUMBER_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 BOOLEAN_TEXT = r"^(?i)(true|false)$"
 
-# One CSV field: a quoted field with doubled quotes inside, or an unquoted run without commas.
-CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after its separating comma: a quoted field with doubled quotes inside, or an
+# unquoted run without commas. Lines get a leading comma, so every field, even an empty first
+# one, is matched with at least its comma and no match is ever empty.
+CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def _col(c: str | Column) -> Column:
@@ -73,7 +75,7 @@ def csv_fields(line: str | Column) -> Column:
     Double quotes enclose a field, which may then hold commas; a doubled quote inside is one
     quote. The enclosing quotes are removed.
     """
-    raw = F.regexp_extract_all(_col(line), F.lit(CSV_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(CSV_FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(

@@ -59,6 +59,33 @@ def number_rows(df: DataFrame, order_by: list[str | Column], key: str, start: in
             .drop(part, pos, offset))
 
 
+def running_total(df: DataFrame, order_by: list[str | Column], value: str, out: str,
+                  partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over every row before this one in the order ``order_by``
+    (an exclusive prefix sum; ties are ordered arbitrarily).
+
+    Distributed like :func:`number_rows`: ranges of the order are summed, the range sums turned
+    into offsets, and each range adds its own running sum, so no task sees more than one range.
+    """
+    spark = df.sparkSession
+    require_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tie, part, offset = "__rt_tie", "__rt_part", "__rt_offset"
+    order = _order(order_by)
+    ranged = (df.withColumn(tie, F.monotonically_increasing_id())
+              .repartitionByRange(n, *order, F.col(tie))
+              .withColumn(part, F.spark_partition_id())
+              .checkpoint(eager=True))
+    sums = ranged.groupBy(part).agg(F.sum(value).alias("__rt_sum"))
+    before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range partition, so this window and the broadcast are bounded by ``n``.
+    offsets = sums.select(part, F.coalesce(F.sum("__rt_sum").over(before), F.lit(0)).alias(offset))
+    within = Window.partitionBy(part).orderBy(*order, F.col(tie)).rowsBetween(Window.unboundedPreceding, -1)
+    return (ranged.join(F.broadcast(offsets), part)
+            .withColumn(out, F.col(offset) + F.coalesce(F.sum(value).over(within), F.lit(0)))
+            .drop(tie, part, offset))
+
+
 def number_within_groups(df: DataFrame, group_by: list[str], order_by: list[str | Column], key: str) -> DataFrame:
     """Add ``key``: 0-based position of each row within its group in the order ``order_by``.
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchfold.functions.expressions import null_if_nan
-from matchfold.operators.keys import number_rows, number_within_groups
+from matchfold.operators.keys import number_rows, number_within_groups, running_total
 from matchfold.sources.feeds import Feeds
 
 TARGETS = ["winner", "finalist", "semi_finalist", "quarter_finalist"]
@@ -193,8 +193,13 @@ def roc_auc(scored: DataFrame, group: list[str], score: str, label: str) -> Data
                  .where(F.col("__s").isNotNull())
                  .groupBy(*group, "__s").agg(F.count_if(F.col("__y") == 1).alias("__pos"),
                                              F.count_if(F.col("__y") == 0).alias("__neg")))
-    below = Window.partitionBy(*group).orderBy("__s").rowsBetween(Window.unboundedPreceding, -1)
-    with_below = per_score.withColumn("__neg_below", F.coalesce(F.sum("__neg").over(below), F.lit(0)))
+    # Negatives scored below each distinct score: a distributed prefix sum over (group, score),
+    # minus the prefix at the start of the group. A group with very many distinct scores is
+    # still spread over many tasks.
+    prefixed = running_total(per_score, [*group, "__s"], "__neg", "__neg_before")
+    starts = prefixed.groupBy(*group).agg(F.min("__neg_before").alias("__group_start"))
+    with_below = (prefixed.join(starts, [prefixed[g].eqNullSafe(starts[g]) for g in group])
+                  .select(prefixed["*"], (F.col("__neg_before") - F.col("__group_start")).alias("__neg_below")))
     summed = with_below.groupBy(*group).agg(
         F.sum("__pos").alias("positives"), F.sum("__neg").alias("negatives"),
         F.sum(F.col("__pos") * (F.col("__neg_below") + F.col("__neg") * 0.5)).alias("__u"))

@@ -54,3 +54,10 @@ def test_probability_rounding_is_half_even(spark):
     got = [r.v for r in df.select(probability_decimal("p").alias("v")).collect()]
     assert [str(v) for v in got] == ["0.0312", "0.5000", "1.0000", "0.0000"]
     assert df.select(probability_decimal(F.lit(None).cast("double")).alias("v")).first().v is None
+
+
+def test_csv_fields_with_empty_leading_fields(spark):
+    lines = [",a,b", ",,x", "", '"q",,', 'a,"",']
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    got = [r.f for r in df.select(csv_fields("line").alias("f")).collect()]
+    assert got == [["", "a", "b"], ["", "", "x"], [""], ["q", "", ""], ["a", "", ""]]

@@ -50,3 +50,14 @@ def test_orphans_allow_null_references(spark):
     got = orphans(child, parent, [("competition", "competition"), ("year", "year")]).collect()
     assert [(r.competition, r.year) for r in got] == [("GC", 2026)]
     assert orphans(child.where(F.lit(False)), parent, [("year", "year")]).count() == 0
+
+
+def test_running_total_is_an_exclusive_prefix_sum(spark):
+    from matchfold.operators.keys import running_total
+    rows = [(i % 3, i, i % 4) for i in range(300)]
+    df = spark.createDataFrame(rows, "g int, o int, v int").repartition(5)
+    got = {(r.g, r.o): r.before for r in running_total(df, ["g", "o"], "v", "before", partitions=7).collect()}
+    total = 0
+    for g, o, v in sorted(rows):
+        assert got[(g, o)] == total
+        total += v

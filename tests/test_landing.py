@@ -20,8 +20,13 @@ def python_decode(content: bytes) -> tuple[str, str]:
         return "latin-1", content.decode("latin-1")
 
 
+def python_lines(text: str) -> list[str]:
+    parts = re.split(r"\r?\n", text)
+    return parts[:-1] if text.endswith("\n") else parts
+
+
 def python_types(text: str) -> list[tuple[int, str, str]]:
-    lines = re.split(r"\r?\n", text[:-1] if text.endswith("\n") else text)
+    lines = python_lines(text)
     rows = list(csv.reader(io.StringIO("\n".join(lines))))
     header, body = rows[0], [r for r, line in zip(rows[1:], lines[1:]) if line != ""]
     out = []
@@ -85,7 +90,7 @@ def test_feed_files_against_python(spark, scale):
     for name, content in raw:
         _, text = python_decode(bytes(content))
         want_types |= {(name, *t) for t in python_types(text)}
-        body = re.split(r"\r?\n", text[:-1] if text.endswith("\n") else text)[1:]
+        body = python_lines(text)[1:]
         want_lines |= {(name, i + 1, line) for i, line in enumerate(body)}
     got_types = {(r.file_name, r.position, r.column_name, r.spark_type) for r in column_types(files).collect()}
     assert got_types == want_types

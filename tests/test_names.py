@@ -33,7 +33,7 @@ def test_duplicate_alias_does_not_multiply_rows(spark):
 
 def test_alias_audit(spark):
     rows = ALIASES + [(None, "X"), ("Y", None), ("Lomi", "Lomi")]
-    got = sorted((r.raw_name, r.canonical_name, r.issue) for r in audit_aliases(aliases(spark, rows)).collect())
+    got = sorted(((r.raw_name, r.canonical_name, r.issue) for r in audit_aliases(aliases(spark, rows)).collect()), key=repr)
     assert ("The N. Rosteriha", "N. Rosteriha", "chained") in got
     assert (None, "X", "null_raw") in got
     assert ("Y", None, "null_canonical") in got

@@ -1,6 +1,7 @@
 """Plan shape: no Python in the hot path, pushed filters, pruned scans, broadcast lookups."""
 
 import io
+import re
 from contextlib import redirect_stdout
 
 from conftest import data_dir
@@ -18,10 +19,13 @@ def test_reports_stay_in_the_jvm_and_broadcast_the_alias_map(spark):
     root = data_dir("sf0.01")
     for job in (reports.group_standings, reports.top_scorers_leaderboard, quality.quarantine_invalid_matches,
                 reports.team_form_features, quality.canonical_team_names):
-        text = plan_text(job(spark, root))
+        df = job(spark, root)
+        df.collect()  # the adaptive plan shows its final, code-generated stages after a run
+        text = plan_text(df)
         assert "EvalPython" not in text and "PythonUDF" not in text, job.__name__
         assert "BroadcastHashJoin" in text, job.__name__
-        assert "WholeStageCodegen" in text, job.__name__
+        # "*" marks operators compiled by whole-stage code generation.
+        assert re.search(r"\* (HashAggregate|Project|Filter)", text), job.__name__
 
 
 def test_filters_reach_the_scan_and_columns_are_pruned(spark):

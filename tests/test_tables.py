@@ -1,4 +1,5 @@
 import datetime as dt
+from decimal import Decimal
 import os
 import tempfile
 
@@ -8,10 +9,9 @@ from matchfold.sources.tables import CONTRACTS, Warehouse, dependants_of
 
 
 def _prediction_rows(spark, version, value, countries=(1, 2, 3)):
-    rows = [(i * 10 + s, c, 7, stage, value, version, dt.datetime(2026, 6, 1))
+    rows = [(i * 10 + s, c, 7, stage, Decimal(str(value)), version, dt.datetime(2026, 6, 1))
             for i, c in enumerate(countries) for s, stage in enumerate(["champion", "finalist"])]
-    return spark.createDataFrame(rows, CONTRACTS["predictions"].schema).withColumn(
-        "win_probability", F.col("win_probability").cast("decimal(5,4)"))
+    return spark.createDataFrame(rows, CONTRACTS["predictions"].schema)
 
 
 def test_dependants_are_transitive():
