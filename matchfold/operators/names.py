@@ -7,7 +7,7 @@ and accents count) and there is only one hop, so an alias of an alias yields the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The alias map is broadcast only when it holds at most this many rows; beyond that the
@@ -79,3 +79,12 @@ def audit_aliases(aliases: DataFrame) -> DataFrame:
                F.lit("chained")),
     ))
     return (flagged.select("raw_name", "canonical_name", F.explode(issues).alias("issue")))
+
+
+def alias_table(spark: SparkSession, pairs: list[tuple[str, str]]) -> DataFrame:
+    """An alias map from (raw spelling, canonical name) literals, checked for null and repeated
+    raw names before use."""
+    from matchfold.operators.keys import check_keys
+    table = spark.createDataFrame(pairs, "raw_name string, canonical_name string")
+    check_keys(table, ["raw_name"], ["raw_name", "canonical_name"], table="team_aliases")
+    return table

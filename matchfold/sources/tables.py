@@ -12,7 +12,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -119,6 +119,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._catalog_name = f"predictions_{uuid.uuid4().hex[:10]}"
+        self.audit: dict[str, int] = {}
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -154,10 +155,13 @@ class Warehouse:
 
     def _write(self, table: str, df: DataFrame) -> None:
         contract = CONTRACTS[table]
-        writer = conform(df, contract).write.mode("overwrite")
+        # Rows written are counted while writing (no second pass) and kept in ``audit``.
+        observation = Observation(f"write_{table}")
+        writer = conform(df, contract).observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
         if contract.partition_by:
             writer = writer.partitionBy(*contract.partition_by)
         writer.parquet(self.path(table))
+        self.audit[table] = observation.get["rows"]
 
     def empty(self, table: str) -> None:
         self._write(table, self.spark.createDataFrame([], CONTRACTS[table].schema))

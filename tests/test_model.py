@@ -39,6 +39,7 @@ def test_summary_marks_missing_folds_skipped(spark):
 
 
 def _feature_rows(spark, n=60, seed=3):
+    """Made-up labelled team rows for the test: low ranks tend to win."""
     rng = random.Random(seed)
     rows = []
     for i in range(n):

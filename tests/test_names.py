@@ -1,6 +1,7 @@
 from matchfold.operators.names import audit_aliases, canonicalize, prepare_aliases
 from matchfold.plans.quality import repair_names
 
+# Made-up alias rows for the test.
 ALIASES = [("Vigalna", "Vígalna"), (" Vígalna", "Vígalna"), ("NOLUYA", "Noluya"),
            ("The N. Rosteriha", "N. Rosteriha"), ("N. Rosteriha", "North Rosteriha"), ("Lomi", "Lomi"),
            ("Jotorm?r", "Jotormár"), ("Marøs", "Marøs")]
@@ -50,3 +51,12 @@ def test_repair_damaged_names(spark):
     assert sorted(got, key=repr) == sorted([
         ("Jotorm?r", "Jotormár"), ("Jotormar", "Jotormár"), ("Jotormár", "Jotormár"), ("jotorm?r", "jotorm?r"),
         ("Mar?s", "Marøs"), ("Marøs", "Marøs"), ("Urlu", "Urlu"), (None, None), ("Jotorm?rr", "Jotorm?rr")], key=repr)
+
+
+def test_alias_table_from_literals_is_checked(spark):
+    import pytest
+    from matchfold.operators.keys import ContractViolation
+    from matchfold.operators.names import alias_table
+    assert alias_table(spark, [("USA", "United States"), ("Czechia", "Czech Republic")]).count() == 2
+    with pytest.raises(ContractViolation):
+        alias_table(spark, [("USA", "United States"), ("USA", "America")])

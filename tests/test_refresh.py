@@ -16,13 +16,13 @@ def table_rows(spark, root, table):
 def test_resumed_refresh_ends_like_a_clean_run(spark, tmp_path):
     root = data_dir("sf0.001")
     clean_root, resumed_root = str(tmp_path / "clean"), str(tmp_path / "resumed")
-    clean = Refresh(spark, root, clean_root, settings=SETTINGS).run()
+    clean = Refresh(spark, root, clean_root, settings=SETTINGS).run().collect()
     stopped = Refresh(spark, root, resumed_root, settings=SETTINGS)
     stopped.run(until="fact_matches")
     partial = {r.table_name: r.rows for r in stopped.summary().collect()}
     assert partial["fact_player_stats"] == 0 and partial["predictions"] == 0
     resumed = stopped.run()
-    assert sorted(map(tuple, clean.collect())) == sorted(map(tuple, resumed.collect()))
+    assert sorted(map(tuple, clean)) == sorted(map(tuple, resumed.collect()))
     for table in CONTRACTS:
         assert table_rows(spark, clean_root, table) == table_rows(spark, resumed_root, table), table
     rows = {r.table_name: r.rows for r in resumed.collect()}
@@ -32,6 +32,6 @@ def test_resumed_refresh_ends_like_a_clean_run(spark, tmp_path):
 def test_a_second_run_replaces_everything(spark, tmp_path):
     root = data_dir("sf0.001")
     out = str(tmp_path / "w")
-    first = Refresh(spark, root, out, settings=SETTINGS).run()
-    second = Refresh(spark, root, out, settings=SETTINGS).run()
-    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
+    first = sorted(map(tuple, Refresh(spark, root, out, settings=SETTINGS).run().collect()))
+    second = sorted(map(tuple, Refresh(spark, root, out, settings=SETTINGS).run().collect()))
+    assert first == second

@@ -9,6 +9,7 @@ from matchfold.sources.tables import CONTRACTS, Warehouse, dependants_of
 
 
 def _prediction_rows(spark, version, value, countries=(1, 2, 3)):
+    """Made-up prediction rows for the test."""
     rows = [(i * 10 + s, c, 7, stage, Decimal(str(value)), version, dt.datetime(2026, 6, 1))
             for i, c in enumerate(countries) for s, stage in enumerate(["champion", "finalist"])]
     return spark.createDataFrame(rows, CONTRACTS["predictions"].schema)
@@ -52,3 +53,10 @@ def test_replace_cascades_and_append_continues_keys(spark):
     assert w.read("fact_matches").count() == 0
     assert w.read("dim_country").count() == 2
     assert os.path.isdir(w.path("fact_matches"))
+
+
+def test_writes_are_counted_while_written(spark):
+    w = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    countries = spark.createDataFrame([(1, "A", None, None), (2, "B", "X", 3)], CONTRACTS["dim_country"].schema)
+    w.replace("dim_country", countries)
+    assert w.audit["dim_country"] == 2
