@@ -86,6 +86,16 @@ def continent_indicators(spark: SparkSession, root: str) -> DataFrame:
     return tf.select("version", "competition", "team", category_flags(tf, vocab).alias("continent_flags"))
 
 
+ONE_HOT_CONTINENTS_SQL = """
+WITH v AS (SELECT coalesce(list_sort(list(DISTINCT continent)), []) AS vals FROM team_features
+           WHERE continent IS NOT NULL)
+SELECT t.version, t.competition, t.team,
+       map_from_entries(list_transform(v.vals, lambda x: {'k': x, 'v': CASE WHEN t.continent = x THEN 1 ELSE 0 END}))
+         AS continent_flags
+FROM team_features t JOIN v ON true
+"""
+
+
 # -- feature matrix ----------------------------------------------------------------------
 
 def numeric_features(df: DataFrame) -> list[str]:

@@ -382,3 +382,65 @@ s AS (SELECT q.*, coalesce(a.canonical_name, q.team_country) AS country_name
       FROM squad_stats q LEFT JOIN alias a ON q.team_country = a.raw_name WHERE competition = 'GC' AND year = 2026)
 SELECT count(DISTINCT country_name) AS countries, avg(CASE WHEN NOT isnan(possession) THEN possession END) AS avg_possession
 FROM s"""
+
+
+# -- further reports -----------------------------------------------------------------------
+
+# Stages of a finals tournament in the order a team passes them.
+STAGE_ORDER = ["Group Stage", "Round of 16", "Quarter-final", "Semi-final", "Final"]
+
+
+def career_totals(player_stats: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Per player name and canonical country: editions played and summed goals, assists and games
+    of the latest snapshot of each edition."""
+    latest = latest_snapshots(player_stats, payload=["goals", "assists", "games"])
+    named = canonicalize(latest, "team_country", prepare_aliases(aliases), out="country_name")
+    return named.groupBy("player", "country_name").agg(
+        F.count_distinct("competition", "year").alias("editions"), F.sum("goals").alias("goals"),
+        F.sum("assists").alias("assists"), F.sum("games").alias("games"))
+
+
+def player_career_totals(spark: SparkSession, root: str) -> DataFrame:
+    f = Feeds(spark, root)
+    return career_totals(f.player_stats, f.team_aliases)
+
+
+PLAYER_CAREER_TOTALS_SQL = f"""WITH {ALIAS_CTE}, {LATEST_SNAPSHOTS_CTE}
+SELECT player, coalesce(a.canonical_name, s.team_country) AS country_name,
+       count(DISTINCT (competition, year)) AS editions, sum(goals) AS goals, sum(assists) AS assists,
+       sum(games) AS games
+FROM snap s LEFT JOIN alias a ON s.team_country = a.raw_name
+GROUP BY player, coalesce(a.canonical_name, s.team_country)"""
+
+
+def furthest_stages(match_results: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Per competition edition and canonical team: finals matches played and the furthest finals
+    stage reached (qualifiers and unknown stages excluded), from distinct result rows."""
+    lookup = prepare_aliases(aliases)
+    rank = F.array_position(F.array(*[F.lit(s) for s in STAGE_ORDER]), F.col("stage"))
+    rows = match_results.distinct().withColumn("__stage_rank", rank).where(F.col("__stage_rank") > 0)
+    named = canonicalize(canonicalize(rows, "team1", lookup, out="c1"), "team2", lookup, out="c2")
+    sides = named.select("competition", "year", "__stage_rank",
+                         F.explode(F.array_distinct(F.array("c1", "c2"))).alias("team"))
+    per_team = sides.groupBy("competition", "year", "team").agg(
+        F.count(F.lit(1)).alias("matches"), F.max("__stage_rank").alias("__furthest"))
+    names = F.array(*[F.lit(s) for s in STAGE_ORDER])
+    return per_team.select("competition", "year", "team", "matches",
+                           F.element_at(names, F.col("__furthest").cast("int")).alias("furthest_stage"))
+
+
+def stage_reached(spark: SparkSession, root: str) -> DataFrame:
+    f = Feeds(spark, root)
+    return furthest_stages(f.match_results, f.team_aliases)
+
+
+STAGE_REACHED_SQL = f"""WITH {ALIAS_CTE},
+r AS (SELECT DISTINCT * FROM match_results),
+s AS (SELECT competition, year, coalesce(a1.canonical_name, r.team1) AS c1, coalesce(a2.canonical_name, r.team2) AS c2,
+             list_position(['Group Stage', 'Round of 16', 'Quarter-final', 'Semi-final', 'Final'], r.stage) AS k
+      FROM r LEFT JOIN alias a1 ON r.team1 = a1.raw_name LEFT JOIN alias a2 ON r.team2 = a2.raw_name),
+sides AS (SELECT competition, year, c1 AS team, k FROM s WHERE k > 0
+          UNION ALL SELECT competition, year, c2, k FROM s WHERE k > 0 AND c2 <> c1)
+SELECT competition, year, team, count(*) AS matches,
+       ['Group Stage', 'Round of 16', 'Quarter-final', 'Semi-final', 'Final'][max(k)] AS furthest_stage
+FROM sides GROUP BY competition, year, team"""

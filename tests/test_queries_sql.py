@@ -33,6 +33,9 @@ CASES = [
     (reports.attendance_by_competition, reports.ATTENDANCE_BY_COMPETITION_SQL),
     (reports.team_deep_dive, reports.TEAM_DEEP_DIVE_SQL),
     (reports.possession_gauge, reports.POSSESSION_GAUGE_SQL),
+    (reports.player_career_totals, reports.PLAYER_CAREER_TOTALS_SQL),
+    (reports.stage_reached, reports.STAGE_REACHED_SQL),
+    (model.continent_indicators, model.ONE_HOT_CONTINENTS_SQL),
     (model.stratified_folds, model.STRATIFIED_FOLDS_SQL),
     (model.fold_roc_auc, model.FOLD_ROC_AUC_SQL),
     (model.mean_fold_auc, model.MEAN_FOLD_AUC_SQL),
