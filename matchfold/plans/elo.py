@@ -83,3 +83,36 @@ def elo_ratings(match_results: DataFrame, aliases: DataFrame, start: float = STA
 def team_elo_ratings(spark: SparkSession, root: str) -> DataFrame:
     f = Feeds(spark, root)
     return elo_ratings(f.match_results, f.team_aliases)
+
+
+def current_ratings(ratings: DataFrame) -> DataFrame:
+    """(competition, team, rating): each team's rating after its last rated match in a pool."""
+    return ratings.groupBy("competition", "team").agg(
+        F.max_by("rating_after", "match_order").alias("rating"))
+
+
+def kickoff_ratings(fixtures: DataFrame, ratings: DataFrame, aliases: DataFrame,
+                    start: float = START_RATING) -> DataFrame:
+    """Scheduled group matches with both sides' current rating in the competition's pool (the
+    starting rating for a team without rated matches) and the first side's expected score."""
+    from matchfold.operators.names import canonicalize, prepare_aliases
+    lookup = prepare_aliases(aliases)
+    group = fixtures.where(F.col("stage") == "Group Stage").select("competition", "year", "date", "team1", "team2")
+    named = canonicalize(canonicalize(group, "team1", lookup, out="c1"), "team2", lookup, out="c2")
+    now = current_ratings(ratings)
+    r1 = now.select(F.col("competition").alias("__p1"), F.col("team").alias("__t1"), F.col("rating").alias("__r1"))
+    r2 = now.select(F.col("competition").alias("__p2"), F.col("team").alias("__t2"), F.col("rating").alias("__r2"))
+    joined = (named.join(r1, (F.col("competition") == F.col("__p1")) & (F.col("c1") == F.col("__t1")), "left")
+              .join(r2, (F.col("competition") == F.col("__p2")) & (F.col("c2") == F.col("__t2")), "left"))
+    rating1 = F.coalesce("__r1", F.lit(start))
+    rating2 = F.coalesce("__r2", F.lit(start))
+    return joined.select(
+        "competition", "year", strict_iso_date("date").alias("match_date"), F.col("c1").alias("team1"),
+        F.col("c2").alias("team2"), rating1.alias("rating1"), rating2.alias("rating2"),
+        (F.lit(1.0) / (F.lit(1.0) + F.pow(F.lit(10.0), (rating2 - rating1) / F.lit(400.0)))).alias("expected1"))
+
+
+def team_rating_at_kickoff(spark: SparkSession, root: str) -> DataFrame:
+    """Current Elo ratings of both sides of every scheduled group match of the current editions."""
+    f = Feeds(spark, root)
+    return kickoff_ratings(f.fixtures, elo_ratings(f.match_results, f.team_aliases), f.team_aliases)

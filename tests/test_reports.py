@@ -76,3 +76,22 @@ def test_elo_ratings_follow_the_recurrence(spark):
         assert abs(a.rating_after - (a.rating_before + elo.K_FACTOR * g * (w - e))) < 1e-9
         ratings[a.team], ratings[b.team] = a.rating_after, b.rating_after
     assert ratings["C"] > ratings["B"]
+
+
+def test_kickoff_ratings_use_the_latest_pool_rating(spark):
+    # Made-up results and fixtures for the test.
+    cols = ("competition string, year long, stage string, team1 string, score1 long, score2 long, team2 string, "
+            "venue string, city string, country string, date string, notes string")
+    matches = spark.createDataFrame([("X", 2001, "Group Stage", "A", 2, 0, "B", None, None, None, "2001-06-01", None)],
+                                    cols)
+    fixtures = spark.createDataFrame([("X", 2026, "Group Stage", "A", "B", "2026-06-11"),
+                                      ("X", 2026, "Group Stage", "A", "New", "2026-06-15"),
+                                      ("X", 2026, "Final", "W1", "W2", "2026-07-19")],
+                                     "competition string, year long, stage string, team1 string, team2 string, date string")
+    aliases = spark.createDataFrame([], "raw_name string, canonical_name string")
+    ratings = elo.elo_ratings(matches, aliases)
+    got = {(r.team1, r.team2): r for r in elo.kickoff_ratings(fixtures, ratings, aliases).collect()}
+    assert set(got) == {("A", "B"), ("A", "New")}
+    assert got[("A", "B")].rating1 > elo.START_RATING > got[("A", "B")].rating2
+    assert got[("A", "New")].rating2 == elo.START_RATING
+    assert 0.5 < got[("A", "B")].expected1 < 1.0
