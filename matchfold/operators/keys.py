@@ -24,6 +24,15 @@ def _order(cols: list[str | Column]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in cols]
 
 
+def _ranges(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
+    """Range-partition ``df`` on ``order``. Without an explicit count Spark starts from
+    ``spark.sql.shuffle.partitions`` ranges and adaptive execution merges neighbouring small
+    ones, which keeps the ranges contiguous and in order."""
+    if partitions:
+        return df.repartitionByRange(partitions, *order)
+    return df.repartitionByRange(*order)
+
+
 def number_rows(df: DataFrame, order_by: list[str | Column], key: str, start: int | Column = 1,
                 partitions: int | None = None) -> DataFrame:
     """Add ``key``: consecutive integers from ``start`` following the order ``order_by``
@@ -39,11 +48,9 @@ def number_rows(df: DataFrame, order_by: list[str | Column], key: str, start: in
     """
     spark = df.sparkSession
     require_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tie, part, pos, offset = "__nr_tie", "__nr_part", "__nr_pos", "__nr_offset"
     order = _order(order_by)
-    ranged = (df.withColumn(tie, F.monotonically_increasing_id())
-              .repartitionByRange(n, *order, F.col(tie))
+    ranged = (_ranges(df.withColumn(tie, F.monotonically_increasing_id()), [*order, F.col(tie)], partitions)
               .sortWithinPartitions(*order, F.col(tie))
               .withColumn(part, F.spark_partition_id())
               .withColumn(pos, F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _RECORD_BITS) - 1)))
@@ -69,11 +76,9 @@ def running_total(df: DataFrame, order_by: list[str | Column], value: str, out:
     """
     spark = df.sparkSession
     require_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tie, part, offset = "__rt_tie", "__rt_part", "__rt_offset"
     order = _order(order_by)
-    ranged = (df.withColumn(tie, F.monotonically_increasing_id())
-              .repartitionByRange(n, *order, F.col(tie))
+    ranged = (_ranges(df.withColumn(tie, F.monotonically_increasing_id()), [*order, F.col(tie)], partitions)
               .withColumn(part, F.spark_partition_id())
               .checkpoint(eager=True))
     sums = ranged.groupBy(part).agg(F.sum(value).alias("__rt_sum"))
