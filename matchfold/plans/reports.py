@@ -444,3 +444,56 @@ sides AS (SELECT competition, year, c1 AS team, k FROM s WHERE k > 0
 SELECT competition, year, team, count(*) AS matches,
        ['Group Stage', 'Round of 16', 'Quarter-final', 'Semi-final', 'Final'][max(k)] AS furthest_stage
 FROM sides GROUP BY competition, year, team"""
+
+
+def stage_label_check(team_features: DataFrame, match_results: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Labelled feature rows beside the furthest finals stage their canonical team reached in the
+    results of that edition, with whether each stage label agrees (reaching the final, the
+    semi-finals, the quarter-finals). The winner label is not checked: shoot-out winners appear
+    only in notes."""
+    lookup = prepare_aliases(aliases)
+    stages = furthest_stages(match_results, aliases).withColumn(
+        "__reached", F.array_position(F.array(*[F.lit(s) for s in STAGE_ORDER]), F.col("furthest_stage")))
+    rows = canonicalize(team_features.where(F.col("winner").isNotNull())
+                        .select("competition", "version", "team", "finalist", "semi_finalist", "quarter_finalist"),
+                        "team", lookup, out="__canon")
+    s = stages.select(F.col("competition").alias("__c"), F.col("year").alias("__y"), F.col("team").alias("__t"),
+                      "furthest_stage", "__reached")
+    joined = rows.join(s, (F.col("competition") == F.col("__c")) & (F.col("version") == F.col("__y"))
+                       & (F.col("__canon") == F.col("__t")), "left")
+    reached = F.coalesce(F.col("__reached"), F.lit(0))
+
+    def agrees(label: str, stage: str) -> Column:
+        at_least = reached >= STAGE_ORDER.index(stage) + 1
+        return F.when(F.col(label).isNotNull(), (F.col(label) == 1) == at_least)
+
+    return joined.select("competition", "version", "team", "furthest_stage", "finalist", "semi_finalist",
+                         "quarter_finalist", agrees("finalist", "Final").alias("finalist_agrees"),
+                         agrees("semi_finalist", "Semi-final").alias("semi_finalist_agrees"),
+                         agrees("quarter_finalist", "Quarter-final").alias("quarter_finalist_agrees"))
+
+
+def stage_labels_against_results(spark: SparkSession, root: str) -> DataFrame:
+    f = Feeds(spark, root)
+    return stage_label_check(f.team_features, f.match_results, f.team_aliases)
+
+
+STAGE_LABEL_CHECK_SQL = f"""WITH {ALIAS_CTE},
+r AS (SELECT DISTINCT * FROM match_results),
+s AS (SELECT competition, year, coalesce(a1.canonical_name, r.team1) AS c1, coalesce(a2.canonical_name, r.team2) AS c2,
+             list_position(['Group Stage', 'Round of 16', 'Quarter-final', 'Semi-final', 'Final'], r.stage) AS k
+      FROM r LEFT JOIN alias a1 ON r.team1 = a1.raw_name LEFT JOIN alias a2 ON r.team2 = a2.raw_name),
+sides AS (SELECT competition, year, c1 AS team, k FROM s WHERE k > 0
+          UNION ALL SELECT competition, year, c2, k FROM s WHERE k > 0 AND c2 <> c1),
+reach AS (SELECT competition, year, team, max(k) AS k FROM sides GROUP BY competition, year, team),
+t AS (SELECT f.*, coalesce(a.canonical_name, f.team) AS canon FROM team_features f
+      LEFT JOIN alias a ON f.team = a.raw_name WHERE f.winner IS NOT NULL)
+SELECT t.competition, t.version, t.team,
+       ['Group Stage', 'Round of 16', 'Quarter-final', 'Semi-final', 'Final'][x.k] AS furthest_stage,
+       t.finalist, t.semi_finalist, t.quarter_finalist,
+       CASE WHEN t.finalist IS NOT NULL THEN (t.finalist = 1) = (coalesce(x.k, 0) >= 5) END AS finalist_agrees,
+       CASE WHEN t.semi_finalist IS NOT NULL THEN (t.semi_finalist = 1) = (coalesce(x.k, 0) >= 4) END
+         AS semi_finalist_agrees,
+       CASE WHEN t.quarter_finalist IS NOT NULL THEN (t.quarter_finalist = 1) = (coalesce(x.k, 0) >= 3) END
+         AS quarter_finalist_agrees
+FROM t LEFT JOIN reach x ON t.competition = x.competition AND t.version = x.year AND t.canon = x.team"""

@@ -35,6 +35,7 @@ CASES = [
     (reports.possession_gauge, reports.POSSESSION_GAUGE_SQL),
     (reports.player_career_totals, reports.PLAYER_CAREER_TOTALS_SQL),
     (reports.stage_reached, reports.STAGE_REACHED_SQL),
+    (reports.stage_labels_against_results, reports.STAGE_LABEL_CHECK_SQL),
     (model.continent_indicators, model.ONE_HOT_CONTINENTS_SQL),
     (model.stratified_folds, model.STRATIFIED_FOLDS_SQL),
     (model.fold_roc_auc, model.FOLD_ROC_AUC_SQL),
