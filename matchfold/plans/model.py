@@ -285,7 +285,7 @@ def feature_matrix(team_features: DataFrame, with_folds: bool = True) -> Feature
     return FeatureMatrix(train, columns, numeric, vocab, fills)
 
 
-def _fit_all(jobs: list, workers: int = 8) -> list:
+def _fit_all(jobs: list, workers: int = 16) -> list:
     with ThreadPoolExecutor(max_workers=max(1, min(workers, len(jobs)))) as pool:
         return list(pool.map(lambda job: job(), jobs))
 
