@@ -153,7 +153,12 @@ def stratified_fold_assignment(rows: DataFrame, targets: list[str] = TARGETS, k:
     i as many rows as there are j in [o, o+n) with j mod k = i, taking the class's rows in order
     as contiguous blocks, fold 0 first. All numbering is distributed.
     """
-    numbered = number_rows(rows, row_order(rows), "__row", start=0)
+    return assign_folds(number_rows(rows, row_order(rows), "__row", start=0), targets, k)
+
+
+def assign_folds(numbered: DataFrame, targets: list[str] = TARGETS, k: int = FOLDS) -> DataFrame:
+    """Folds of rows already numbered 0..n-1 in row order (column ``__row``); see
+    :func:`stratified_fold_assignment`."""
     long = numbered.select("*", F.explode(F.array(*[
         F.struct(F.lit(t).alias("target"), F.coalesce(F.col(t), F.lit(0)).cast("int").alias("label"))
         for t in targets])).alias("__t")).select("*", "__t.target", "__t.label").drop("__t")
@@ -271,10 +276,10 @@ def feature_matrix(team_features: DataFrame, with_folds: bool = True) -> Feature
     numeric = numeric_features(team_features)
     fills = missing_value_fills(rows, numeric)
     if with_folds:
-        assigned = stratified_fold_assignment(rows)
-        folds = assigned.groupBy("__row").pivot("target", TARGETS).agg(F.first("fold"))
+        numbered = number_rows(rows, row_order(rows), "__row", start=0)
+        folds = assign_folds(numbered).groupBy("__row").pivot("target", TARGETS).agg(F.first("fold"))
         folds = folds.select("__row", *[F.col(t).alias(f"__fold_{t}") for t in TARGETS])
-        base = number_rows(rows, row_order(rows), "__row", start=0).join(folds, "__row")
+        base = numbered.join(folds, "__row")
     else:
         base = rows
     encoded, columns = encode_features(labels(base), numeric, vocab, fills)
