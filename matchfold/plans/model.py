@@ -167,7 +167,8 @@ def assign_folds(numbered: DataFrame, targets: list[str] = TARGETS, k: int = FOL
     # At most a few classes per target, so this window is tiny.
     classes = classes.withColumn("__o", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
     within = number_within_groups(long, ["target", "label"], ["__row"], "__k")
-    joined = within.join(F.broadcast(classes), ["target", "label"])
+    # One row per (target, class); Spark broadcasts it when its measured size allows.
+    joined = within.join(classes, ["target", "label"])
 
     def upto(m: Column, i: int) -> Column:  # count of j in [0, m) with j mod k == i
         return F.floor((m + F.lit(k - 1 - i)) / F.lit(k))

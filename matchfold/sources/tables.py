@@ -120,17 +120,21 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._catalog_name = f"predictions_{uuid.uuid4().hex[:10]}"
         self.audit: dict[str, int] = {}
+        self._known: dict[str, bool] = {}
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
     def exists(self, table: str) -> bool:
-        # With the schema given, resolving the path lists files but reads no footers.
-        try:
-            self.spark.read.schema(CONTRACTS[table].schema).parquet(self.path(table))
-            return True
-        except AnalysisException:
-            return False
+        """Whether ``table`` has been written; looked up on storage once, then remembered."""
+        if table not in self._known:
+            # With the schema given, resolving the path lists files but reads no footers.
+            try:
+                self.spark.read.schema(CONTRACTS[table].schema).parquet(self.path(table))
+                self._known[table] = True
+            except AnalysisException:
+                self._known[table] = False
+        return self._known[table]
 
     def read(self, table: str) -> DataFrame:
         """The table as stored, or an empty frame of its schema when it was never written."""
@@ -161,6 +165,7 @@ class Warehouse:
         if contract.partition_by:
             writer = writer.partitionBy(*contract.partition_by)
         writer.parquet(self.path(table))
+        self._known[table] = True
         self.audit[table] = observation.get["rows"]
 
     def empty(self, table: str) -> None:
@@ -186,6 +191,7 @@ class Warehouse:
         numbered = number_rows(df, order_by, contract.key, start=current_max + 1)
         self.validate(table, numbered)
         conform(numbered, contract).write.mode("append").parquet(self.path(table))
+        self._known[table] = True
         return self.read(table)
 
     def summary(self, tables: list[str] | None = None) -> DataFrame:
