@@ -14,6 +14,7 @@ from matchfold.functions.expressions import null_if_nan, strict_iso_date
 from matchfold.operators.latest import latest_snapshots
 from matchfold.operators.names import canonicalize, prepare_aliases
 from matchfold.plans.warehouse import ALIAS_CTE, LATEST_SNAPSHOTS_CTE
+from matchfold.session import require_checkpoint_dir
 from matchfold.sources.feeds import Feeds
 
 
@@ -40,7 +41,10 @@ def rank_top(df: DataFrame, group: list[str], value: str, k: int | None, rank_co
 def leaderboard(player_stats: DataFrame, aliases: DataFrame, figure: str, k: int = 10) -> DataFrame:
     """Top ``k`` players (ties included) of every competition edition by ``figure`` of their
     latest snapshot, with the canonical country name."""
-    latest = latest_snapshots(player_stats, payload=[figure])
+    # Ranking reads the latest rows twice (counts, then the kept players); saving them once to
+    # the checkpoint folder keeps the snapshot feed from being aggregated twice.
+    require_checkpoint_dir(player_stats.sparkSession)
+    latest = latest_snapshots(player_stats, payload=[figure]).checkpoint(eager=True)
     top = rank_top(latest, ["competition", "year"], figure, k)
     named = canonicalize(top, "team_country", prepare_aliases(aliases), out="country_name")
     return named.select("competition", "year", "player", "country_name", "club", figure, "rank")

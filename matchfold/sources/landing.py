@@ -35,7 +35,10 @@ def decode_files(landing: DataFrame) -> DataFrame:
     """(file_name, received_at, encoding, text): each file decoded as UTF-8 when all of it is
     valid UTF-8, else as Latin-1. Pure ASCII files count as UTF-8."""
     valid = F.is_valid_utf8(F.col("content").cast("string"))
-    return landing.select(
+    # Each row is a whole file: spread files over tasks instead of leaving every file of one
+    # stored row group to a single task.
+    spread = landing.repartition(int(landing.sparkSession.conf.get("spark.sql.shuffle.partitions")), "file_name")
+    return spread.select(
         "file_name", "received_at",
         F.when(valid, F.lit("utf-8")).otherwise(F.lit("latin-1")).alias("encoding"),
         F.when(valid, F.decode("content", "UTF-8")).otherwise(F.decode("content", "ISO-8859-1")).alias("text"))
