@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from matchfold.functions.expressions import (BOOLEAN_TEXT, DECIMAL_TEXT, INTEGER_TEXT, csv_cell,
                                              csv_fields)
+from matchfold.session import require_checkpoint_dir
 from matchfold.sources.feeds import Feeds
 
 # Kinds of raw files; a kind names its staging table stg_<kind>.
@@ -64,38 +65,49 @@ def decode_csv_encoding(spark: SparkSession, root: str) -> DataFrame:
     return file_lines(Feeds(spark, root).landing_files)
 
 
-def parsed_rows(landing: DataFrame) -> DataFrame:
-    """(file_name, kind, encoding, header, line, fields): one row per non-empty data line, with
-    the file's header fields beside it, so later steps need no join to find column names."""
+def parsed_lines(landing: DataFrame) -> DataFrame:
+    """(file_name, kind, encoding, header, line, fields): every file decoded and split once.
+
+    Line 0 is the header itself (so a file without data rows still appears); data lines follow
+    from 1, empty lines skipped. The header rides along on every row, so later steps need no
+    join to find column names.
+    """
     decoded = decode_files(landing).select("file_name", "encoding", line_array("text").alias("lines"))
     with_header = decoded.select("file_name", file_kind("file_name").alias("kind"), "encoding",
-                                 csv_fields(F.col("lines")[0]).alias("header"),
-                                 F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0))).alias("body"))
-    rows = with_header.select("file_name", "kind", "encoding", "header",
-                              F.posexplode("body").alias("pos", "text")).where(F.col("text") != "")
-    return rows.select("file_name", "kind", "encoding", "header", (F.col("pos") + 1).cast("bigint").alias("line"),
-                       csv_fields("text").alias("fields"))
+                                 csv_fields(F.col("lines")[0]).alias("header"), "lines")
+    rows = (with_header.select("file_name", "kind", "encoding", "header", F.posexplode("lines").alias("pos", "text"))
+            .where((F.col("pos") == 0) | (F.col("text") != "")))
+    return rows.select("file_name", "kind", "encoding", "header", F.col("pos").cast("bigint").alias("line"),
+                       F.when(F.col("pos") == 0, F.col("header")).otherwise(csv_fields("text")).alias("fields"))
+
+
+def parsed_rows(landing: DataFrame) -> DataFrame:
+    """Data lines of :func:`parsed_lines` (header excluded)."""
+    return parsed_lines(landing).where(F.col("line") > 0)
+
+
+def headers_of(lines: DataFrame) -> DataFrame:
+    """(file_name, kind, encoding, header, rows): header and data-row count of every file, from
+    :func:`parsed_lines` output."""
+    return lines.groupBy("file_name", "kind", "encoding").agg(
+        F.first("header").alias("header"), F.count_if(F.col("line") > 0).cast("bigint").alias("rows"))
 
 
 def file_headers(landing: DataFrame) -> DataFrame:
     """(file_name, kind, encoding, header, rows): the header and data-row count of every file."""
-    decoded = decode_files(landing).select("file_name", "encoding", line_array("text").alias("lines"))
-    body = F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0)))
-    return decoded.select("file_name", file_kind("file_name").alias("kind"), "encoding",
-                          csv_fields(F.col("lines")[0]).alias("header"),
-                          F.size(F.filter(body, lambda line: line != "")).cast("bigint").alias("rows"))
+    return headers_of(parsed_lines(landing))
 
 
-def column_types(landing: DataFrame) -> DataFrame:
-    """(file_name, position, column_name, spark_type) inferred per file as the staging load does.
+def types_of(lines: DataFrame) -> DataFrame:
+    """(file_name, position, column_name, spark_type) from :func:`parsed_lines` output.
 
     Over a column's non-null cells: bigint if all are signed digits, else double if all are plain
     decimal numbers (so ``7D`` or ``Yes`` are not), else boolean if all read true or false, else
     string; a column without values is double. ISO dates stay text.
     """
-    rows = parsed_rows(landing)
-    cells = rows.select("file_name", "header", F.posexplode("header").alias("idx", "column_name"), "fields") \
-        .select("file_name", "idx", "column_name", csv_cell(F.get(F.col("fields"), F.col("idx"))).alias("cell"))
+    cells = (lines.select("file_name", "line", F.posexplode("header").alias("idx", "column_name"), "fields")
+             .select("file_name", "idx", "column_name",
+                     F.when(F.col("line") > 0, csv_cell(F.get(F.col("fields"), F.col("idx")))).alias("cell")))
     flags = cells.groupBy("file_name", "idx", "column_name").agg(
         F.count("cell").alias("__values"),
         F.bool_and(F.when(F.col("cell").isNotNull(), F.col("cell").rlike(INTEGER_TEXT)
@@ -104,14 +116,14 @@ def column_types(landing: DataFrame) -> DataFrame:
         F.bool_and(F.when(F.col("cell").isNotNull(), F.col("cell").rlike(BOOLEAN_TEXT))).alias("__bool"))
     spark_type = (F.when(F.col("__values") == 0, "double").when(F.col("__int"), "bigint")
                   .when(F.col("__dec"), "double").when(F.col("__bool"), "boolean").otherwise("string"))
-    inferred = flags.select("file_name", (F.col("idx") + 1).cast("int").alias("position"), "column_name",
-                            spark_type.alias("spark_type"))
-    # Files without data rows still have typed (all-empty) columns.
-    headers = file_headers(landing).select("file_name", F.posexplode("header").alias("idx", "column_name"))
-    empty = (headers.select("file_name", (F.col("idx") + 1).cast("int").alias("position"), "column_name")
-             .join(inferred.select("file_name", "position"), ["file_name", "position"], "left_anti")
-             .withColumn("spark_type", F.lit("double")))
-    return inferred.unionByName(empty)
+    # The header row (line 0) contributes no value, so a column without data is still listed.
+    return flags.select("file_name", (F.col("idx") + 1).cast("int").alias("position"), "column_name",
+                        spark_type.alias("spark_type"))
+
+
+def column_types(landing: DataFrame) -> DataFrame:
+    """Column types of every received file, inferred per file as the staging load does."""
+    return types_of(parsed_lines(landing))
 
 
 def infer_csv_types(spark: SparkSession, root: str) -> DataFrame:
@@ -156,22 +168,32 @@ def typed_rows(rows: DataFrame, kind: str, columns: list[tuple[str, str]]) -> Da
         cell = csv_cell(F.get(F.col("fields"), F.array_position("header", F.lit(name)).cast("int") - 1))
         typed = F.lower(cell) == "true" if t == "boolean" else cell.cast(t)
         select.append(typed.alias(name))
-    return rows.where(F.col("kind") == kind).select(*select)
+    return rows.where((F.col("kind") == kind) & (F.col("line") > 0)).select(*select)
 
 
 def load_report(landing: DataFrame) -> DataFrame:
     """(file_name, kind, encoding, rows, columns, status) of every file."""
-    return file_headers(landing).select("file_name", "kind", "encoding", "rows",
-                                        F.size("header").cast("bigint").alias("columns"),
-                                        F.lit("loaded").alias("status"))
+    return report_of(parsed_lines(landing))
+
+
+def report_of(lines: DataFrame) -> DataFrame:
+    """The load report from :func:`parsed_lines` output."""
+    return headers_of(lines).select("file_name", "kind", "encoding", "rows",
+                                    F.size("header").cast("bigint").alias("columns"),
+                                    F.lit("loaded").alias("status"))
 
 
 def stage_frames(landing: DataFrame) -> StagingLoad:
-    """Typed staging rows per kind (with a ``source_file`` column) and the per-file report."""
-    columns = kind_columns(column_types(landing))
-    rows = parsed_rows(landing)
-    tables = {kind: typed_rows(rows, kind, cols) for kind, cols in columns.items()}
-    return StagingLoad(load_report(landing), tables)
+    """Typed staging rows per kind (with a ``source_file`` column) and the per-file report.
+
+    Files are decoded and split once; the parsed lines are saved to the checkpoint folder and
+    feed the type inference, the report and the typed tables.
+    """
+    require_checkpoint_dir(landing.sparkSession)
+    lines = parsed_lines(landing).checkpoint(eager=True)
+    columns = kind_columns(types_of(lines))
+    tables = {kind: typed_rows(lines, kind, cols) for kind, cols in columns.items()}
+    return StagingLoad(report_of(lines), tables)
 
 
 def stage_files(landing: DataFrame, staging_root: str) -> StagingLoad:

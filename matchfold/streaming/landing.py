@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchfold.sources.landing import column_types, kind_columns, load_report, parsed_rows, typed_rows
+from matchfold.sources.landing import kind_columns, parsed_lines, report_of, typed_rows, types_of
 
 
 class LandingIngest:
@@ -56,9 +56,10 @@ class LandingIngest:
         # One row per file name; a name arriving twice in one batch is loaded once.
         files = files.groupBy("file_name").agg(F.min_by(F.struct("received_at", "content"), "received_at").alias("f")) \
             .select("file_name", "f.received_at", "f.content").checkpoint(eager=True)
-        self._write_batch(parsed_rows(files), self.rows_path, batch_id)
-        self._write_batch(column_types(files), self.types_path, batch_id)
-        self._write_batch(load_report(files), self.report_path, batch_id)
+        lines = parsed_lines(files).checkpoint(eager=True)
+        self._write_batch(lines, self.rows_path, batch_id)
+        self._write_batch(types_of(lines), self.types_path, batch_id)
+        self._write_batch(report_of(lines), self.report_path, batch_id)
 
     def start(self, stream: DataFrame, checkpoint: str):
         return stream.writeStream.foreachBatch(self.on_batch).option("checkpointLocation", checkpoint)
