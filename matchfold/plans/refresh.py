@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from matchfold.plans.forecast import score_and_publish
 from matchfold.plans.model import BoosterSettings
 from matchfold.plans.warehouse import WarehouseBuild
-from matchfold.sources.landing import stage_files
+from matchfold.sources.landing import FILE_KINDS, stage_files
 
 STEPS = ["stage", "dim_country", "dim_edition", "dim_player", "fact_matches", "fact_player_stats",
          "fact_team_stats", "predictions"]
@@ -104,7 +104,7 @@ class Refresh:
         """Rows and key range of every warehouse table, plus rows of every staging table."""
         build = WarehouseBuild(self.spark, self.feeds_root, self.root)
         out = build.warehouse.summary()
-        for kind in ("players", "teams", "matches"):
+        for kind in FILE_KINDS:
             path = f"{self.staging_root}/stg_{kind}"
             try:
                 staged = self.spark.read.parquet(path).agg(

@@ -93,3 +93,14 @@ def test_boosters_learn_a_planted_signal(spark):
     assert got[True] > got[False]
     for r in scored.select("p_winner", "p_finalist", "p_semi_finalist", "p_quarter_finalist").collect():
         assert all(0.0 <= v <= 1.0 for v in r)
+
+
+def test_one_hot_columns_keep_every_value(spark):
+    from matchfold.plans.model import one_hot
+    df = spark.createDataFrame([("Europe",), ("Asia",), (None,), ("Europe ",)], "continent string")
+    vocab = category_values(df)
+    out = one_hot(df, vocab).collect()
+    assert [c for c in one_hot(df, vocab).columns if c.startswith("cont_")] == [f"cont_{v}" for v in vocab]
+    for r in out:
+        flags = [r[f"cont_{v}"] for v in vocab]
+        assert sum(flags) == (0 if r.continent is None else 1)
