@@ -38,7 +38,10 @@ def decode_files(landing: DataFrame) -> DataFrame:
     valid = F.is_valid_utf8(F.col("content").cast("string"))
     # Each row is a whole file: spread files over tasks instead of leaving every file of one
     # stored row group to a single task.
-    spread = landing.repartition(int(landing.sparkSession.conf.get("spark.sql.shuffle.partitions")), "file_name")
+    # No more tasks than files: the count reads only file metadata.
+    tasks = min(int(landing.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                max(1, landing.select("file_name").count()))
+    spread = landing.repartition(tasks, "file_name")
     return spread.select(
         "file_name", "received_at",
         F.when(valid, F.lit("utf-8")).otherwise(F.lit("latin-1")).alias("encoding"),
