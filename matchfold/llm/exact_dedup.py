@@ -28,8 +28,12 @@ from matchfold.session import scratch_path
 from matchfold.sources.feeds import read_table
 
 ENTRY_SCHEMA = "digest string, copies bigint, best struct<n_chars:int,id_rank:bigint,doc_id:bigint,locator:struct<load:string,row:bigint>>"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State lives on disk; many small stores save changes only and do not reserve space ahead.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def stripped(text: Column) -> Column:
@@ -50,12 +54,14 @@ def best_document() -> Column:
 
 @contextmanager
 def _disk_backed_state(spark: SparkSession):
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(STATE_STORE, before) if before else spark.conf.unset(STATE_STORE)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 class ContentRegistry:
