@@ -193,3 +193,10 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     model = fit_languages(documents.where(~held_out & F.col("doc_id").isNotNull()))
     return (documents.select("doc_id", held_out.alias("held_out"), detect_language(F.col("text"), model).alias("found"))
             .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected"))
+
+
+def keep_identified(documents: DataFrame) -> DataFrame:
+    """The documents whose language could be told, all columns kept. Learns from the documents' own lang labels."""
+    found = "__language"
+    marked = documents.withColumn(found, detect_language(F.col("text"), fit_languages(documents)))
+    return marked.where(~F.col(found)["rejected"]).drop(found)
