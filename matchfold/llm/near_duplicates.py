@@ -38,7 +38,7 @@ SHINGLE_WORDS = 5
 #: A shingle is frequent from this many documents on; the threshold doubles until the list fits in MOST_FREQUENT.
 FREQUENT, MOST_FREQUENT = 16, 1 << 20
 #: Shingles counted together on a task, and how many documents must share one there for it to be reported.
-COUNTED_TOGETHER, LEAST_TOGETHER = 4 << 20, 3
+COUNTED_TOGETHER, LEAST_TOGETHER = 4 << 20, 2
 REMEMBERED_WORDS, SPLIT_BYTES, BATCH_ROWS = 1 << 20, 4 << 20, 500
 MULTIPLIER, MIXER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
@@ -145,7 +145,7 @@ def _frequent_shingles(counted: DataFrame) -> np.ndarray:
 
 
 def _candidate_lists(keyed: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Members (signature, key, rank) of every signature that different texts share; ranks start at 1."""
+    """Members (signature, key, n, rank) of every signature that different texts share; ranks start at 1."""
     sent = keyed.sparkSession.sparkContext.broadcast(frequent)
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -153,20 +153,23 @@ def _candidate_lists(keyed: DataFrame, frequent: np.ndarray) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), BATCH_ROWS):
                 part = batch.iloc[at:at + BATCH_ROWS]
-                keys, found = [], []
+                keys, sizes, found = [], [], []
                 for key, text in zip(part["key"], part["text"]):
                     if key not in seen:
                         seen.add(key)
+                        shingles = shingle_set(text, hashes)
                         keys.append(key)
-                        found.append(signatures(shingle_set(text, hashes), sent.value))
+                        sizes.append(len(shingles))
+                        found.append(signatures(shingles, sent.value))
+                times = np.array([len(f) for f in found], np.int64)
                 yield pd.DataFrame({"signature": np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64),
-                                    "key": np.repeat(np.array(keys, np.int64), [len(f) for f in found])})
+                                    "key": np.repeat(np.array(keys, np.int64), times), "n": np.repeat(np.array(sizes, np.int32), times)})
 
-    listed = keyed.select("key", "text").mapInPandas(index, "signature bigint, key bigint")
+    listed = keyed.select("key", "text").mapInPandas(index, "signature bigint, key bigint, n int")
     whole = Window.partitionBy("signature")
-    return (listed.select("signature", "key", F.dense_rank().over(whole.orderBy("key")).alias("rank"),
+    return (listed.select("signature", "key", "n", F.dense_rank().over(whole.orderBy("key")).alias("rank"),
                           F.min("key").over(whole).alias("low"), F.max("key").over(whole).alias("high"))
-            .where("low <> high").select("signature", "key", "rank").distinct())
+            .where("low <> high").select("signature", "key", "n", "rank").distinct())
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -192,6 +195,24 @@ def _shingle_sets(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
     return texts.join(wanted, "key", "left_semi").mapInPandas(build, "key bigint, shingles binary")
 
 
+def _open_pairs(lists: DataFrame, first: int, depth: int) -> DataFrame:
+    """Pairs (a, b) of members in different components whose sizes allow them to be similar."""
+    heads = lists.where((F.col("rank") >= first) & (F.col("rank") < first + depth)).select(
+        "signature", F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("rank").alias("head"), F.col("component").alias("other"))
+    return (heads.join(lists, "signature")
+            .where((F.col("rank") > F.col("head")) & (F.col("component") != F.col("other"))
+                   & (4 * F.least("n", "n_a") >= 3 * F.greatest("n", "n_a")))
+            .select("a", F.col("key").alias("b")))
+
+
+def _open_lists(lists: DataFrame, components: DataFrame) -> DataFrame:
+    """The lists whose members belong to several components, with the component of each member."""
+    placed = (lists.drop("component").join(components.withColumnRenamed("node", "key"), "key", "left")
+              .withColumn("component", F.coalesce("component", "key")))
+    several = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    return placed.join(several.select("signature"), "signature", "left_semi")
+
+
 def near_duplicate_components(documents: DataFrame) -> DataFrame:
     """For each document (doc_id, text): its key, n_shingles and component_id, the smallest doc_id that
     links lead to. Texts without words are linked with nothing, and null ids never name a component
@@ -207,22 +228,21 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     lists = saved(_candidate_lists(keyed, _frequent_shingles(counted)), "lists")
     sets = saved(_shingle_sets(keyed, lists.select("key").distinct()), "sets")
 
-    links, first, depth = None, 1, 1
+    # First each text is only compared with one other; most lists then lie within one component and
+    # need no more. Of the others, ``depth`` members from rank ``first`` on are compared with all after them.
+    lists, links, first, depth, turn = lists.withColumn("component", F.col("key")), None, 1, 1, 0
     while True:
-        # Members from rank ``first`` on are still to be compared; the next ``depth`` of them with all after them.
-        heads = lists.where(F.col("rank") < first + depth).select("signature", F.col("key").alias("a"), F.col("rank").alias("head"))
-        pairs = (heads.join(lists, "signature").where("rank > head")
-                 .select("a", F.col("key").alias("b")).distinct())
-        found = saved(_verified(pairs, sets), f"links-{first}")
+        pairs = _open_pairs(lists, first, depth)
+        pairs = pairs.groupBy("b").agg(F.min("a").alias("a")) if turn == 0 else pairs.distinct()
+        found = saved(_verified(pairs, sets), f"links-{turn}")
         links = found if links is None else links.unionByName(found)
-        components = saved(connected_components(links), f"components-{first}")
-        first, depth = first + depth, depth * 8
-        rest = (lists.where(F.col("rank") >= first).join(components.withColumnRenamed("node", "key"), "key", "left")
-                .withColumn("component", F.coalesce("component", "key")))
-        open_lists = rest.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-        lists = saved(rest.drop("component").join(open_lists.select("signature"), "signature", "left_semi"), f"lists-{first}")
+        components = saved(connected_components(links), f"components-{turn}")
+        if turn > 0:
+            first, depth = first + depth, depth * 8
+        lists = saved(_open_lists(lists.where(F.col("rank") >= first), components), f"lists-{turn}")
         if lists.isEmpty():
             break
+        turn += 1
 
     rows = counted.where("n is not null").select("doc_id", "key", "n")
     classes = rows.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("copies"))
