@@ -58,7 +58,8 @@ def encode_passages(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         wide = here.astype(np.uint32)
         fours = wide[3:] | wide[2:-1] << 8 | wide[1:-2] << 16 | wide[:-3] << 24 if len(here) > 3 else wide[:0]
         seen = np.zeros(len(part) * SEEN, bool)
-        seen[row[3:] * SEEN + (fours * np.uint32(0x9E3779B1) >> np.uint32(22))] = True
+        within = row[3:] == row[:-3] if len(here) > 3 else np.empty(0, bool)
+        seen[(row[3:] * SEEN + (fours * np.uint32(0x9E3779B1) >> np.uint32(22)))[within]] = True
         rows = out[first:first + step]
         rows[:, :-2] = np.sqrt(pairs.reshape(len(part), -1) / np.maximum(part[:, None] - 1, 1))
         rows[:, -2] = seen.reshape(len(part), -1).sum(axis=1) / np.maximum(part, 1)
@@ -128,7 +129,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, examples: int = EXAMPLE
     """
     known = labels.where("quality is not null and doc_id is not null").select("doc_id", "quality")
     share = examples / max(known.count(), examples)
-    sample = documents.join(known.where(F.rand(3) < share), "doc_id").select("text", "quality")
+    # About ``examples`` rows of two numbers: small enough to send to every task, so no text is shuffled.
+    sample = documents.join(F.broadcast(known.where(F.rand(3) < share)), "doc_id").select("text", "quality")
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
