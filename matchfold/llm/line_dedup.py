@@ -26,7 +26,9 @@ LINES_PER_CHUNK, LONG_WORDS = 3, 50
 def chunk_ends(lines: Column, hashes: Column) -> Column:
     """Positions of the last line of each chunk. Arguments must be stored columns, as they are read per line."""
     last = F.size(lines) - 1
-    long = lambda at: F.coalesce(F.size(F.split(F.get(lines, at), r"\s+")) >= LONG_WORDS, F.lit(False))
+    # So many words need at least that many characters and spaces between them; only such lines are split.
+    long = lambda at: F.coalesce((F.char_length(F.get(lines, at)) >= 2 * LONG_WORDS - 1)
+                                 & (F.size(F.split(F.get(lines, at), r"\s+")) >= LONG_WORDS), F.lit(False))
     rolling = lambda at: F.xxhash64(F.get(hashes, at), F.get(hashes, at - 1))
     return F.filter(F.sequence(F.lit(0), last),
                     lambda at: (at == last) | (F.pmod(rolling(at), F.lit(LINES_PER_CHUNK)) == 0) | long(at) | long(at + 1))
