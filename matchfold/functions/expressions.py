@@ -19,7 +19,7 @@ BOOLEAN_TEXT = r"^(?i)(true|false)$"
 # One CSV field after its separating comma: a quoted field with doubled quotes inside, or an
 # unquoted run without commas. Lines get a leading comma, so every field, even an empty first
 # one, is matched with at least its comma and no match is ever empty.
-CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+CSV_FIELD = r',("(?:[^"]|"")*+"|[^,]*+)'
 
 
 def _col(c: str | Column) -> Column:

@@ -23,7 +23,7 @@ from matchfold.operators.keys import number_rows, number_within_groups, running_
 from matchfold.sources.feeds import Feeds
 
 TARGETS = ["winner", "finalist", "semi_finalist", "quarter_finalist"]
-ID_COLUMNS = ["version", "competition", "team"]
+ID_COLUMNS = ["competition", "version", "team"]
 CATEGORY_COLUMN = "continent"
 CATEGORY_PREFIX = "cont_"
 # One-hot encoding needs its vocabulary as columns; refuse an unbounded one.
@@ -372,7 +372,7 @@ def score_current_field(spark: SparkSession, root: str) -> DataFrame:
 # -- reference SQL -------------------------------------------------------------------------
 
 _FEATURE_ROW_ORDER = ", ".join(f"{c} NULLS FIRST" for c in [
-    "version", "competition", "team", "continent", "is_host", "goals_scored_last_4y",
+    "competition", "version", "team", "continent", "is_host", "goals_scored_last_4y",
     "goals_received_last_4y", "wins_last_4y", "losses_last_4y", "draws_last_4y", "world_cup_titles_before",
     "squad_total_market_value_eur", "fifa_rank_pre_tournament", "fifa_points_pre_tournament",
     "squad_avg_age", "world_cup_participations_before", "groups_passed_before", "round16_before",
