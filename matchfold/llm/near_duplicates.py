@@ -12,7 +12,8 @@ Two documents are linked when their sets of five-word shingles have a Jaccard si
   list of its own unless the documents consist of little else.
 
 Which shingles are frequent is counted over all documents; it only affects the cost, not the result.
-Candidates are verified on whole shingle sets. Long candidate lists are not expanded into pairs: all
+Candidates are first compared by small parity sketches that can only rule out pairs that are too
+different, then verified on whole shingle sets. Long candidate lists are not expanded into pairs: all
 members are compared with the first one, linked documents become one component, and only lists that
 still span several components are compared with further members.
 
@@ -29,6 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import BooleanType
 
 from matchfold.llm.components import connected_components
 from matchfold.session import scratch_path
@@ -105,33 +107,53 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
     return 100 * shared >= 75 * (len(both) - shared)
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """Whether an odd number of shingles falls on each of two to four bits a shingle."""
+    bits = 1 << max(2 * len(shingles), 8).bit_length()
+    return np.packbits(np.bincount((shingles & np.uint64(bits - 1)).view(np.int64), minlength=bits) & 1, bitorder="little").tobytes()
+
+
+def may_be_similar(a: bytes, b: bytes, sizes: int) -> bool:
+    """False only for dissimilar sets. Each shingle that one set lacks changes one bit, and similar sets
+    differ in at most a seventh of their ``sizes`` taken together. Sketches fold to half by parity."""
+    short, long = sorted((a, b), key=len)
+    x, y = int.from_bytes(short, "little"), int.from_bytes(long, "little")
+    half = len(long)
+    while half > len(short):
+        half //= 2
+        y = y >> 8 * half ^ y & (1 << 8 * half) - 1
+    return 7 * (x ^ y).bit_count() <= sizes
+
+
 def _keyed(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text", F.xxhash64("text").alias("key"))
 
 
 def _count_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A row (doc_id, key, n) for each document, and a row (shingle, hits) for each shingle that several
-    different texts of the task share."""
+    """A row (doc_id, key, n) for each document, with a sketch where its text is new to the task, and a row
+    (shingle, hits) for each shingle that several different texts of the task share."""
     hashes, seen, sets, size = WordHashes(), set(), [], 0
 
     def shared() -> pd.DataFrame:
         found, hits = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
         often = hits >= LEAST_TOGETHER
-        return pd.DataFrame({"doc_id": pd.NA, "key": pd.NA, "n": pd.NA, "shingle": found[often].view(np.int64), "hits": hits[often]})
+        return pd.DataFrame({"doc_id": pd.NA, "key": pd.NA, "n": pd.NA, "sketch": None, "shingle": found[often].view(np.int64), "hits": hits[often]})
 
     for batch in batches:
-        sizes = np.zeros(len(batch), np.int64)
+        sizes, sketches = np.zeros(len(batch), np.int64), [None] * len(batch)
         for i, (key, text) in enumerate(zip(batch["key"], batch["text"])):
             shingles = shingle_set(text, hashes)
             sizes[i] = len(shingles)
             if key not in seen:
                 seen.add(key)
+                sketches[i] = sketch(shingles)
                 sets.append(shingles)
                 size += len(shingles)
             if size >= COUNTED_TOGETHER:
                 yield shared()
                 seen, sets, size = set(), [], 0
-        yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "key": batch["key"], "n": sizes, "shingle": pd.NA, "hits": pd.NA})
+        yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "key": batch["key"], "n": sizes, "sketch": sketches,
+                            "shingle": pd.NA, "hits": pd.NA})
     yield shared()
 
 
@@ -172,18 +194,24 @@ def _candidate_lists(keyed: DataFrame, frequent: np.ndarray) -> DataFrame:
             .where("low <> high").select("signature", "key", "n", "rank").distinct())
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    @pandas_udf("boolean")
-    def is_similar(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([similar(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in zip(a, b)], dtype=bool)
+@pandas_udf(BooleanType())
+def _is_possible(a: pd.Series, b: pd.Series, sizes: pd.Series) -> pd.Series:
+    return pd.Series(list(map(may_be_similar, a, b, sizes.tolist())), dtype=bool)
 
-    return (pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("of_a")), "a")
-            .join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("of_b")), "b")
-            .where(is_similar("of_a", "of_b")).select("a", "b"))
+
+@pandas_udf(BooleanType())
+def _is_similar(a: pd.Series, b: pd.Series) -> pd.Series:
+    return pd.Series([similar(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in zip(a, b)], dtype=bool)
+
+
+def _with_both(pairs: DataFrame, texts: DataFrame, column: str) -> DataFrame:
+    for side in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("key").alias(side), F.col(column).alias(f"of_{side}")), side)
+    return pairs
 
 
 def _shingle_sets(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Whole shingle sets of the wanted texts. Copies are combined before the shuffle."""
+    """The whole shingle set of each wanted text (key, doc_id of one document that has it)."""
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
@@ -191,8 +219,10 @@ def _shingle_sets(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
                 part = batch.iloc[at:at + BATCH_ROWS]
                 yield pd.DataFrame({"key": part["key"], "shingles": [shingle_set(text, hashes).tobytes() for text in part["text"]]})
 
-    texts = keyed.groupBy("key").agg(F.min("text").alias("text"))
-    return texts.join(wanted, "key", "left_semi").mapInPandas(build, "key bigint, shingles binary")
+    wanted = wanted.select(F.col("key").alias("wanted"), F.col("doc_id").alias("holder"))
+    texts = keyed.join(wanted, (F.col("key") == F.col("wanted")) & F.col("doc_id").eqNullSafe(F.col("holder")), "left_semi")
+    # Only a row that is stored several times is still repeated here.
+    return texts.groupBy("key").agg(F.min("text").alias("text")).mapInPandas(build, "key bigint, shingles binary")
 
 
 def _open_pairs(lists: DataFrame, first: int, depth: int) -> DataFrame:
@@ -202,7 +232,7 @@ def _open_pairs(lists: DataFrame, first: int, depth: int) -> DataFrame:
     return (heads.join(lists, "signature")
             .where((F.col("rank") > F.col("head")) & (F.col("component") != F.col("other"))
                    & (4 * F.least("n", "n_a") >= 3 * F.greatest("n", "n_a")))
-            .select("a", F.col("key").alias("b")))
+            .select("a", F.col("key").alias("b"), (F.col("n") + F.col("n_a")).alias("sizes")))
 
 
 def _open_lists(lists: DataFrame, components: DataFrame) -> DataFrame:
@@ -224,17 +254,24 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
         return spark.read.parquet(f"{folder}/{name}")
 
     keyed = _keyed(documents)
-    counted = saved(keyed.mapInPandas(_count_shingles, "doc_id bigint, key bigint, n bigint, shingle bigint, hits bigint"), "counted")
+    counted = saved(keyed.mapInPandas(_count_shingles, "doc_id bigint, key bigint, n bigint, sketch binary, shingle bigint, hits bigint"), "counted")
     lists = saved(_candidate_lists(keyed, _frequent_shingles(counted)), "lists")
-    sets = saved(_shingle_sets(keyed, lists.select("key").distinct()), "sets")
+    texts = saved(counted.where("sketch is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.min("sketch").alias("sketch")), "texts")
+
+    def verified(pairs: DataFrame, turn: int) -> DataFrame:
+        """The similar pairs. Whole shingle sets are only built and sent for pairs that the sketches leave open."""
+        possible = saved(_with_both(pairs, texts, "sketch").where(_is_possible("of_a", "of_b", "sizes")).select("a", "b"), f"possible-{turn}")
+        either = possible.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+        sets = saved(_shingle_sets(keyed, texts.join(either, "key", "left_semi")), f"sets-{turn}")
+        return saved(_with_both(possible, sets, "shingles").where(_is_similar("of_a", "of_b")).select("a", "b"), f"links-{turn}")
 
     # First each text is only compared with one other; most lists then lie within one component and
     # need no more. Of the others, ``depth`` members from rank ``first`` on are compared with all after them.
     lists, links, first, depth, turn = lists.withColumn("component", F.col("key")), None, 1, 1, 0
     while True:
         pairs = _open_pairs(lists, first, depth)
-        pairs = pairs.groupBy("b").agg(F.min("a").alias("a")) if turn == 0 else pairs.distinct()
-        found = saved(_verified(pairs, sets), f"links-{turn}")
+        pairs = pairs.groupBy("b").agg(F.min_by(F.struct("a", "sizes"), "a").alias("first")).select("first.*", "b") if turn == 0 else pairs.distinct()
+        found = verified(pairs, turn)
         links = found if links is None else links.unionByName(found)
         components = saved(connected_components(links), f"components-{turn}")
         if turn > 0:

@@ -7,7 +7,7 @@ import pytest
 from matchfold.llm import near_duplicates
 from matchfold.llm.components import connected_components
 from matchfold.llm.near_duplicates import (WordHashes, document_near_duplicates, keep_one_of_each_group, near_duplicate_components,
-                                           signatures, similar)
+                                           may_be_similar, signatures, similar, sketch)
 
 
 def shingles(text):
@@ -71,6 +71,18 @@ def test_similar_sets_share_a_signature():
             assert set(signatures(a, frequent).tolist()) & set(signatures(b, frequent).tolist())
 
 
+def test_sketches_only_rule_out_dissimilar_sets():
+    pick, ruled_out = np.random.default_rng(2), 0
+    for _ in range(3000):
+        union = np.unique(pick.integers(0, 2 ** 63, pick.integers(1, 300), np.uint64))
+        kept, share = pick.random(len(union)), pick.random() * 0.3
+        a, b = union[kept < 1 - share], union[kept > share]
+        possible = may_be_similar(sketch(a), sketch(b), len(a) + len(b))
+        assert possible or not similar(a, b)
+        ruled_out += not possible
+    assert ruled_out > 1000
+
+
 def test_odd_rows(spark):
     text = " ".join(f"t{i}" for i in range(60))
     rows = [(None, text, "a", 1), (7, text, None, 2), (7, text, None, 2), (3, text + " end", "b", 3), (9, None, None, 4), (8, None, None, 5),
