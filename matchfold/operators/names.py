@@ -10,32 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The alias map is broadcast only when it holds at most this many rows; beyond that the
-# lookup becomes an ordinary shuffle join.
-ALIAS_BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so its cost is bounded too.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def prepare_aliases(aliases: DataFrame) -> DataFrame:
-    """Alias map ready for lookups: (raw_name, canonical_name), one row per raw spelling,
-    marked for broadcast when its size is within bounds.
+    """Alias map ready for lookups: (raw_name, canonical_name), one row per raw spelling.
+    Spark broadcasts it where its measured size allows.
 
     Raw names are unique in a valid map; should a spelling appear twice, the smallest
     canonical name wins so that lookups never multiply rows. Prepare once, use for every
     column that needs reconciling.
     """
-    lookup = (aliases.where(F.col("raw_name").isNotNull())
-              .groupBy("raw_name").agg(F.min("canonical_name").alias("canonical_name")))
-    return bounded_broadcast(lookup, ALIAS_BROADCAST_MAX_ROWS)
+    return (aliases.where(F.col("raw_name").isNotNull())
+            .groupBy("raw_name").agg(F.min("canonical_name").alias("canonical_name")))
 
 
 def canonicalize(df: DataFrame, column: str, lookup: DataFrame, out: str | None = None,

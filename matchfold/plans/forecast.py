@@ -123,7 +123,10 @@ def publish_predictions(build: WarehouseBuild, wide: DataFrame, model_version: s
     stamp = F.localtimestamp() if predicted_at is None else F.lit(predicted_at).cast("timestamp_ntz")
     rows = (long.withColumn("model_version", F.lit(model_version)).withColumn("edition_id", F.lit(edition_id))
             .withColumn("predicted_at", stamp))
-    numbered = number_rows(rows, ["country_id", "predicted_stage", "win_probability"], "prediction_id")
+    # Ids continue after those of all other slices, so they stay unique and a repeated publish gives the same ones.
+    others = w.read("predictions").where(~((F.col("model_version") == model_version) & (F.col("edition_id") == edition_id)))
+    taken = others.agg(F.max("prediction_id")).first()[0] or 0
+    numbered = number_rows(rows, ["country_id", "predicted_stage", "win_probability"], "prediction_id", start=taken + 1)
     w.validate("predictions", numbered)
     written = w.replace_slice(numbered, model_version, edition_id)
     stored = w.read("predictions").where((F.col("model_version") == model_version)

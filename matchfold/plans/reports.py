@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchfold.functions.expressions import null_if_nan, strict_iso_date
-from matchfold.operators.latest import latest_snapshots
+from matchfold.operators.latest import latest_snapshots, pick_max, snapshot_rank
 from matchfold.operators.names import canonicalize, prepare_aliases
 from matchfold.plans.warehouse import ALIAS_CTE, LATEST_SNAPSHOTS_CTE
 from matchfold.session import require_checkpoint_dir
@@ -396,10 +396,10 @@ STAGE_ORDER = ["Group Stage", "Round of 16", "Quarter-final", "Semi-final", "Fin
 
 def career_totals(player_stats: DataFrame, aliases: DataFrame) -> DataFrame:
     """Per player name and canonical country: editions played and summed goals, assists and games
-    of the latest snapshot of each edition."""
-    latest = latest_snapshots(player_stats, payload=["goals", "assists", "games"])
-    named = canonicalize(latest, "team_country", prepare_aliases(aliases), out="country_name")
-    return named.groupBy("player", "country_name").agg(
+    of the latest snapshot of each edition, whatever club, position or country spelling it gives."""
+    named = canonicalize(player_stats, "team_country", prepare_aliases(aliases), out="country_name")
+    latest = pick_max(named, ["player", "country_name", "competition", "year"], snapshot_rank(), ["goals", "assists", "games"])
+    return latest.groupBy("player", "country_name").agg(
         F.count_distinct("competition", "year").alias("editions"), F.sum("goals").alias("goals"),
         F.sum("assists").alias("assists"), F.sum("games").alias("games"))
 
@@ -409,12 +409,15 @@ def player_career_totals(spark: SparkSession, root: str) -> DataFrame:
     return career_totals(f.player_stats, f.team_aliases)
 
 
-PLAYER_CAREER_TOTALS_SQL = f"""WITH {ALIAS_CTE}, {LATEST_SNAPSHOTS_CTE}
-SELECT player, coalesce(a.canonical_name, s.team_country) AS country_name,
-       count(DISTINCT (competition, year)) AS editions, sum(goals) AS goals, sum(assists) AS assists,
-       sum(games) AS games
-FROM snap s LEFT JOIN alias a ON s.team_country = a.raw_name
-GROUP BY player, coalesce(a.canonical_name, s.team_country)"""
+PLAYER_CAREER_TOTALS_SQL = f"""WITH {ALIAS_CTE},
+latest AS (
+  SELECT player, coalesce(a.canonical_name, s.team_country) AS country_name, competition, year, goals, assists, games
+  FROM player_stats s LEFT JOIN alias a ON s.team_country = a.raw_name
+  QUALIFY row_number() OVER (PARTITION BY player, coalesce(a.canonical_name, s.team_country), competition, year
+    ORDER BY matchday DESC NULLS LAST, ingested_at DESC NULLS LAST, goals DESC NULLS LAST, assists DESC NULLS LAST,
+      games DESC NULLS LAST) = 1)
+SELECT player, country_name, count(*) AS editions, sum(goals) AS goals, sum(assists) AS assists, sum(games) AS games
+FROM latest GROUP BY player, country_name"""
 
 
 def furthest_stages(match_results: DataFrame, aliases: DataFrame) -> DataFrame:

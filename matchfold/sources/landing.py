@@ -102,7 +102,7 @@ def file_headers(landing: DataFrame) -> DataFrame:
 
 
 def types_of(lines: DataFrame) -> DataFrame:
-    """(file_name, position, column_name, spark_type) from :func:`parsed_lines` output.
+    """(file_name, position, column_name, spark_type, has_values) from :func:`parsed_lines` output.
 
     Over a column's non-null cells: bigint if all are signed digits, else double if all are plain
     decimal numbers (so ``7D`` or ``Yes`` are not), else boolean if all read true or false, else
@@ -121,12 +121,12 @@ def types_of(lines: DataFrame) -> DataFrame:
                   .when(F.col("__dec"), "double").when(F.col("__bool"), "boolean").otherwise("string"))
     # The header row (line 0) contributes no value, so a column without data is still listed.
     return flags.select("file_name", (F.col("idx") + 1).cast("int").alias("position"), "column_name",
-                        spark_type.alias("spark_type"))
+                        spark_type.alias("spark_type"), (F.col("__values") > 0).alias("has_values"))
 
 
 def column_types(landing: DataFrame) -> DataFrame:
     """Column types of every received file, inferred per file as the staging load does."""
-    return types_of(parsed_lines(landing))
+    return types_of(parsed_lines(landing)).drop("has_values")
 
 
 def infer_csv_types(spark: SparkSession, root: str) -> DataFrame:
@@ -134,7 +134,9 @@ def infer_csv_types(spark: SparkSession, root: str) -> DataFrame:
 
 
 def widen(types: set[str]) -> str:
-    """One type that holds every value typed as one of ``types`` across files."""
+    """One type that holds every value typed as one of ``types`` across files; double when there is none."""
+    if not types:
+        return "double"
     if len(types) == 1:
         return next(iter(types))
     if types <= {"bigint", "double"}:
@@ -152,13 +154,13 @@ class StagingLoad:
 
 def kind_columns(types: DataFrame) -> dict[str, list[tuple[str, str]]]:
     """Columns of each kind's staging table, in header order, with the type that holds every
-    file's values. Only this schema metadata is collected; a table needs it before any row."""
-    kinds = types.select(file_kind("file_name").alias("kind"), "column_name", "spark_type", "position").distinct()
+    file's values; files where a column is blank have no say in its type. Only this schema metadata is collected; a table needs it before any row."""
+    kinds = types.select(file_kind("file_name").alias("kind"), "column_name", "spark_type", "has_values", "position").distinct()
     meta: dict[str, dict[str, tuple[int, set[str]]]] = {}
     for r in kinds.collect():
         cols = meta.setdefault(r["kind"], {})
         first, seen = cols.get(r["column_name"], (r["position"], set()))
-        cols[r["column_name"]] = (min(first, r["position"]), seen | {r["spark_type"]})
+        cols[r["column_name"]] = (min(first, r["position"]), seen | ({r["spark_type"]} if r["has_values"] else set()))
     return {kind: [(name, widen(seen)) for name, (_, seen) in sorted(cols.items(), key=lambda kv: (kv[1][0], kv[0]))]
             for kind, cols in sorted(meta.items())}
 

@@ -172,13 +172,16 @@ class Warehouse:
         self._write(table, self.spark.createDataFrame([], CONTRACTS[table].schema))
 
     def replace(self, table: str, df: DataFrame, validate: bool = True) -> DataFrame:
-        """Validate ``df``, overwrite ``table`` with it and empty every table that refers to it."""
+        """Validate ``df``, empty every table that refers to ``table``, then overwrite it.
+
+        In this order, a stop in between leaves no row that refers to a renumbered one.
+        """
         if validate:
             self.validate(table, df)
-        self._write(table, df)
         for dep in dependants_of(table):
             if self.exists(dep):
                 self.empty(dep)
+        self._write(table, df)
         return self.read(table)
 
     def append(self, table: str, df: DataFrame, order_by: list[str]) -> DataFrame:

@@ -58,6 +58,14 @@ def made_up_files(spark):
     return spark.createDataFrame(rows, "file_name string, received_at timestamp_ntz, content binary")
 
 
+def test_blank_columns_leave_large_integers_alone(spark):
+    # Invented CSV files for the test; the second has no value in its last column.
+    rows = [(f"p00/players_{i}.csv", dt.datetime(2026, 6, 1), bytearray(text)) for i, text in
+            enumerate([b"player,code\nAna,9007199254740993\n", b"player,code\nBo,\n"])]
+    load = stage_frames(spark.createDataFrame(rows, "file_name string, received_at timestamp_ntz, content binary"))
+    assert {(r.player, r.code) for r in load.tables["players"].collect()} == {("Ana", 9007199254740993), ("Bo", None)}
+
+
 def test_made_up_files(spark):
     files = made_up_files(spark)
     enc = {r.file_name: r.encoding for r in decode_files(files).collect()}

@@ -24,5 +24,10 @@ def test_publish_reports_unmatched_and_fails_without_the_edition(spark):
     assert all(str(r.win_probability) == "0.1235" for r in rows)
     assert len({(r.country_id, r.predicted_stage) for r in rows}) == len(rows)
     assert "Nowhere United" in [r.team for r in result.unmatched.collect()]
+    # Another version keeps its own ids, and publishing it again gives the same ones.
+    for _ in range(2):
+        publish_predictions(build, wide, "test-v2")
+        ids = [r.prediction_id for r in build.warehouse.read("predictions").collect()]
+        assert sorted(ids) == list(range(1, 2 * len(rows) + 1))
     with pytest.raises(MissingEdition):
         publish_predictions(build, wide, "test-v1", competition="ZZ", year=1900)

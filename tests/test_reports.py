@@ -1,3 +1,4 @@
+import datetime as dt
 import math
 
 import duckdb
@@ -95,3 +96,14 @@ def test_kickoff_ratings_use_the_latest_pool_rating(spark):
     assert got[("A", "B")].rating1 > elo.START_RATING > got[("A", "B")].rating2
     assert got[("A", "New")].rating2 == elo.START_RATING
     assert 0.5 < got[("A", "B")].expected1 < 1.0
+
+
+def test_career_totals_count_an_edition_once(spark):
+    # Made-up snapshots: the club is missing in one, and the country is spelled in two ways.
+    t = dt.datetime(2026, 6, 1)
+    rows = [("Ana", "Vigalna", "FW", None, 3, 1, 2, "GC", 2022, 1, t), ("Ana", "VIGALNA", "FW", "North", 5, 1, 3, "GC", 2022, 2, t),
+            ("Ana", "Vigalna", "FW", "South", 2, None, 1, "GC", 2026, 1, t)]
+    stats = spark.createDataFrame(rows, "player string, team_country string, position string, club string, goals bigint, assists bigint, "
+                                        "games bigint, competition string, year bigint, matchday bigint, ingested_at timestamp_ntz")
+    aliases = spark.createDataFrame([("VIGALNA", "Vigalna")], "raw_name string, canonical_name string")
+    assert [tuple(r) for r in reports.career_totals(stats, aliases).collect()] == [("Ana", "Vigalna", 2, 7, 1, 4)]
