@@ -1,14 +1,12 @@
-"""Removing passages of several lines that repeat across documents.
+"""Removing passages that repeat across documents.
 
-Documents are cut into chunks of lines where their content says so: a rolling hash over each pair of
-neighbouring line hashes picks the last line of a chunk, so the same lines are cut alike wherever they
-stand, and an inserted line only moves the cuts next to it. A line of LONG_WORDS words or more is a
-chunk of its own. Chunks of several lines, or of one long line, that occur in more than one document
-are compared by their whole text, and stay only where they occur first.
+A passage is a run of two or more lines, or one line of LONG_WORDS words or more. Every pair of
+neighbouring lines is looked up on its own, so a repeated run goes from its first line to its last,
+whatever stands around it and wherever else parts of it occur. A short line alone is no passage.
 
-Only hashes of chunks are grouped for all documents; texts are read again for those whose hash
-repeats. Groups are combined before the shuffle, so a passage that a third of the documents has is
-no hot spot.
+Blank lines and white space at the end of lines make no difference: neighbours are lines with text, and
+the blank lines after a line go or stay with it. Passages are compared by SHA-256 digests, so texts are
+not shuffled to find repeats, and groups are combined before the shuffle.
 """
 
 from __future__ import annotations
@@ -19,55 +17,65 @@ from pyspark.sql import functions as F
 from matchfold.session import scratch_path
 from matchfold.sources.feeds import read_table
 
-#: One line in so many ends a chunk; lines of so many words stand alone.
-LINES_PER_CHUNK, LONG_WORDS = 3, 50
+#: Lines of so many words are passages of their own.
+LONG_WORDS = 50
+#: A line break before a line with text.
+BREAK = r"\n(?=[^\S\n]*+\S)"
 
 
-def chunk_ends(lines: Column, hashes: Column) -> Column:
-    """Positions of the last line of each chunk. Arguments must be stored columns, as they are read per line."""
-    last = F.size(lines) - 1
-    # So many words need at least that many characters and spaces between them; only such lines are split.
-    long = lambda at: F.coalesce((F.char_length(F.get(lines, at)) >= 2 * LONG_WORDS - 1)
-                                 & (F.size(F.split(F.get(lines, at), r"\s+")) >= LONG_WORDS), F.lit(False))
-    rolling = lambda at: F.xxhash64(F.get(hashes, at), F.get(hashes, at - 1))
-    return F.filter(F.sequence(F.lit(0), last),
-                    lambda at: (at == last) | (F.pmod(rolling(at), F.lit(LINES_PER_CHUNK)) == 0) | long(at) | long(at + 1))
+def _digest(value: Column) -> Column:
+    return F.unhex(F.sha2(value, 256))
+
+
+def _marks(line: Column) -> Column:
+    """Digest of a line, null if it is blank, and whether it is long."""
+    text = F.rtrim(line, F.lit(" \t\r\n\x0b\f"))
+    return F.struct(F.when(text != "", _digest(text)).alias("digest"),
+                    line.rlike(rf"^\s*+(?:\S++\s++){{{LONG_WORDS - 1}}}\S").alias("long"))
+
+
+def passages(marks: Column) -> Column:
+    """Digests and first and last positions of the passages of one or two lines. The argument must be a stored column, as it is read per line."""
+    def ending(mark: Column, at: Column) -> Column:
+        before = F.get(marks, at - 1)
+        pair = F.when(~(mark["long"] & before["long"]), _digest(F.concat(before["digest"], mark["digest"])))
+        return F.array(F.struct(F.when(mark["long"], mark["digest"]).alias("digest"), at.alias("start"), at.alias("end")),
+                       F.struct(pair.alias("digest"), (at - 1).alias("start"), at.alias("end")))
+
+    return F.filter(F.flatten(F.transform(marks, ending)), lambda passage: passage["digest"].isNotNull())
 
 
 def remove_repeated_chunks(documents: DataFrame) -> DataFrame:
     """The documents (doc_id, text, any other columns) without repeated passages, plus removed_lines.
 
-    A repeated chunk stays in the document with the smallest id; nulls come last, and of rows with one
+    A repeated passage stays in the document with the smallest id; nulls come last, and of rows with one
     id the one stored first counts. Null and empty texts are returned as they are.
     """
     spark, folder = documents.sparkSession, scratch_path(documents.sparkSession, "lines")
-    lines = F.split("text", "\n")
-    (documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != "text"]).alias("document"),
-                      F.monotonically_increasing_id().alias("row"), lines.alias("lines"),
-                      F.transform(lines, lambda line: F.xxhash64(line)).alias("hashes"))
-     .write.option("compression", "zstd").parquet(f"{folder}/lines"))
-    saved = spark.read.parquet(f"{folder}/lines")
-
-    ends = saved.select("row", F.col("document.doc_id").alias("doc_id"), "lines", chunk_ends(F.col("lines"), F.col("hashes")).alias("ends"))
-    chunks = (ends.select("row", "doc_id", "lines", "ends", F.posexplode("ends").alias("nth", "end"))
-              .withColumn("start", F.when(F.col("nth") == 0, 0).otherwise(F.get("ends", F.col("nth") - 1) + 1))
-              .withColumn("chunk", F.array_join(F.slice("lines", F.col("start") + 1, F.col("end") - F.col("start") + 1), "\n"))
-              .where((F.col("end") > F.col("start")) | (F.size(F.split("chunk", r"\s+")) >= LONG_WORDS))
-              .select("row", "doc_id", "start", "end", "chunk", F.xxhash64("chunk").alias("hash")))
-    several = F.min("row") != F.max("row")
-    repeated = chunks.groupBy("hash").agg(several.alias("several")).where("several").select("hash")
-    chunks.join(repeated, "hash", "left_semi").write.parquet(f"{folder}/hits")
-    hits = spark.read.parquet(f"{folder}/hits")
-
-    place = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "row", "start")
-    firsts = hits.groupBy("hash", "chunk").agg(F.min(place).alias("first"), several.alias("several")).where("several")
-    removed = (hits.join(firsts, ["hash", "chunk"]).where(F.col("row") != F.col("first.row"))
-               .groupBy("row").agg(F.flatten(F.collect_list(F.sequence("start", "end"))).alias("removed")))
-    left = F.filter(F.col("lines"), lambda line, at: ~F.array_contains("removed", at))
+
+    def saved(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    lines = F.split("text", BREAK)
+    stored = saved(documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != "text"]).alias("document"),
+                                    F.monotonically_increasing_id().alias("row"), lines.alias("lines"),
+                                    F.transform(lines, _marks).alias("marks")), "lines")
+
+    found = stored.select("row", F.col("document.doc_id").alias("doc_id"), F.explode(passages(F.col("marks"))).alias("passage")).select("row", "doc_id", "passage.*")
+    place = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "row")
+    firsts = saved(found.groupBy("digest").agg(F.min(place)["row"].alias("first"), (F.min("row") != F.max("row")).alias("several"))
+                   .where("several").select("digest", "first"), "firsts")
+    removed = saved(found.join(firsts, "digest").where(F.col("row") != F.col("first"))
+                    .groupBy("row").agg(F.array_distinct(F.flatten(F.collect_list(F.array("start", "end")))).alias("removed")), "removed")
+
+    left = F.transform(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed"), lambda at: F.get("lines", at))
     text = F.when(F.col("removed").isNull(), F.array_join("lines", "\n")).otherwise(F.array_join(left, "\n"))
-    return (saved.drop("hashes").join(removed, "row", "left")
+    # Each removed line takes the blank lines after it along.
+    n_lines = F.aggregate("removed", F.lit(0), lambda n, at: n + F.size(F.split(F.get("lines", at), "\n")))
+    return (stored.drop("marks").join(removed, "row", "left")
             .select(*[F.col("document")[c].alias(c) if c != "text" else text.alias("text") for c in documents.columns if c != "removed_lines"],
-                    F.coalesce(F.size("removed"), F.lit(0)).cast("bigint").alias("removed_lines")))
+                    F.coalesce(n_lines, F.lit(0)).cast("bigint").alias("removed_lines")))
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -22,8 +22,14 @@ def test_shared_passages_go_and_own_lines_stay(spark):
         assert len(before) - len(after) == got[i].removed_lines and not Counter(after) - Counter(before)
         assert [x for x in after if x.startswith("own")] == [x for x in before if x.startswith("own")]
     assert got[0].text == rows[0][1]
-    shared = sum(len([x for x in r.text.split("\n") if x.startswith("shared")]) for i, r in got.items() if i)
-    assert shared < 0.6 * 39 * len(PASSAGE)
+    assert not [i for i, r in got.items() if i and "shared" in r.text]
+
+
+def test_short_passages_go_whole(spark):
+    # Passages of 2 to 4 lines made up for the test; some documents hold only a part, and blank lines differ.
+    rows = [(0, "a0\np1\np2\np3\np4\nb0"), (1, "a1\np1\np2\np3\nb1"), (2, "a2\np2\n\np3\n\nb2"), (3, "p3 \np4"), (4, "a4\n\np1\n\nb4"), (5, "\np1\nb5"), (6, "\np1\nb6")]
+    got = remove_repeated_chunks(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(tuple, got)) == [(0, rows[0][1], 0), (1, "a1\nb1", 3), (2, "a2\nb2", 4), (3, "", 2), (4, rows[4][1], 0), (5, rows[5][1], 0), (6, rows[6][1], 0)]
 
 
 def test_odd_rows(spark):
@@ -31,7 +37,7 @@ def test_odd_rows(spark):
     rows = [(None, f"a\n{long}\nb", None), (5, f"{long}\nc", None), (5, f"{long}\nc", None), (3, None, None), (2, "", None), (1, "", "x"),
             (7, "one line", None), (8, "one line", None), (9, "x\n" * 20_000, None)]
     got = sorted((r.doc_id or 0, r.text, r.removed_lines) for r in remove_repeated_chunks(spark.createDataFrame(rows, SCHEMA)).collect() if r.doc_id != 3)
-    assert got == [(0, "a\nb", 1), (1, "", 0), (2, "", 0), (5, "c", 1), (5, f"{long}\nc", 0), (7, "one line", 0), (8, "one line", 0), (9, "x\n" * 20_000, 0)]
+    assert got == [(0, "a\nb", 1), (1, "", 0), (2, "", 0), (5, "", 2), (5, f"{long}\nc", 0), (7, "one line", 0), (8, "one line", 0), (9, "x\n" * 20_000, 0)]
     assert remove_repeated_chunks(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
