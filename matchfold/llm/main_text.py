@@ -5,8 +5,8 @@ links. Its density is characters per tag, lowered where links make up much of th
 the subtree whose children have the largest sum of densities. Inside it, parts that are mostly links and
 sparser than anything on the way from the article up to the body are left out.
 
-Elements that never hold article text (navigation, forms, scripts, adverts, comments and the like) are
-recognised by name, role or class and do not count.
+Parts without article text (navigation, forms, scripts, adverts, comments and the like) are recognised by
+name, role or class and do not count, unless they are wrappers that hold the article itself.
 """
 
 from __future__ import annotations
@@ -26,13 +26,17 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 BLOCKS = frozenset(("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
                     "h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul").split())
 TEXT_BLOCKS = frozenset("dd dt h1 h2 h3 h4 h5 h6 li p pre".split())
-#: Elements without article text; a header counts only outside an article.
-NEVER = frozenset(("aside button dialog footer form head iframe menu nav noscript object script select style svg template "
-                   "textarea title").split())
+#: Elements whose content is never article text.
+NEVER = frozenset("button head iframe noscript object script select style svg template textarea title".split())
+#: Elements beside the article; a header counts only outside an article.
+BESIDE = frozenset("aside dialog footer menu nav".split())
 ROLES = frozenset("alert banner complementary contentinfo dialog menu navigation search".split())
-NAMES = frozenset(("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
-                   "footer menu modal nav navbar navigation newsletter notice notices popup promo related share sharing sidebar social "
-                   "sponsor sponsored subscribe").split())
+#: Words in class or id for parts beside the article, and for parts that may well be longer than it.
+NAMES = frozenset(("ad ads advert advertisement adverts banner breadcrumb breadcrumbs footer menu modal nav navbar navigation notice "
+                   "notices popup promo share sharing sidebar social sponsor sponsored").split())
+LONG_NAMES = frozenset("comment comments consent cookie cookies disqus newsletter related subscribe".split())
+#: First words of classes that tell what else is on the page, such as with-sidebar.
+MODIFIERS = frozenset("has no with without".split())
 #: Elements that end when another of the same group starts.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
             "option": {"option"}}
@@ -43,11 +47,12 @@ class Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.tags, self.parents, self.skipped = ["html"], [-1], [False]
+        self.tags, self.parents, self.kinds = ["html"], [-1], [None]
         self.texts: list[tuple[int, str]] = []  # (element, text), with None as text where a block begins or ends
         self.open, self.counts = [0], {"html": 1}
         self.feed(html)
         self.close()
+        self._measure()
 
     def _end(self, tag: str) -> None:
         while self.open[-1]:
@@ -72,7 +77,7 @@ class Page(HTMLParser):
         parent = self.open[-1]
         self.tags.append(tag)
         self.parents.append(parent)
-        self.skipped.append(self.skipped[parent] or self._is_skipped(tag, dict(attrs)))
+        self.kinds.append(self._kind(tag, dict(attrs)))
         if tag not in VOID:
             self.open.append(len(self.tags) - 1)
             self.counts[tag] = self.counts.get(tag, 0) + 1
@@ -87,34 +92,71 @@ class Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.texts.append((self.open[-1], data))
 
-    def _is_skipped(self, tag: str, attrs: dict[str, str | None]) -> bool:
-        if tag in NEVER or tag == "header" and not self.counts.get("article") and not self.counts.get("main"):
-            return True
+    def _kind(self, tag: str, attrs: dict[str, str | None]) -> str | None:
+        """Why an element may hold no article text: never, beside, long or named; None for all others."""
+        if tag in NEVER:
+            return "never"
+        if tag in BESIDE or tag == "header" and not self.counts.get("article") and not self.counts.get("main"):
+            return "beside"
         if tag in ("html", "body", "article", "main"):
-            return False
-        names = re.split(r"[^a-z]+", f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower())
-        return "hidden" in attrs or (attrs.get("role") or "").lower() in ROLES or not NAMES.isdisjoint(names)
+            return None
+        names = {word for name in f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower().split()
+                 for words in [re.split(r"[^a-z]+", name)] if words[0] not in MODIFIERS for word in words}
+        if not LONG_NAMES.isdisjoint(names):
+            return "long"
+        return "named" if tag == "form" or "hidden" in attrs or (attrs.get("role") or "").lower() in ROLES or not NAMES.isdisjoint(names) else None
+
+    def _measure(self) -> None:
+        """Sets the characters of each element's own text, and which elements lie in links or are skipped.
+
+        An element that may hold no article text is kept if it contains the main element, articles longer
+        than all text that counts outside it, or, judged by its name only, most of the page's unlinked text.
+        Parts inside it are judged in turn.
+        """
+        size = len(self.tags)
+        self.lengths, self.in_link, never = [0] * size, [False] * size, [False] * size
+        for i in range(1, size):
+            self.in_link[i] = self.tags[i] == "a" or self.in_link[self.parents[i]]
+            never[i] = self.kinds[i] == "never" or never[self.parents[i]]
+        for element, text in self.texts:
+            if text and not never[element]:
+                self.lengths[element] += len("".join(text.split()))
+
+        whole = [0 if linked else length for length, linked in zip(self.lengths, self.in_link)]
+        counted, articles, main = whole[:], [0] * size, [False] * size
+        for i in range(size - 1, 0, -1):
+            up = self.parents[i]
+            whole[up] += whole[i]
+            counted[up] += 0 if self.kinds[i] else counted[i]
+            if self.kinds[i] == "long":
+                articles[i] = 0  # comments and teasers are often articles of their own
+            articles[up] += whole[i] if self.tags[i] == "article" else articles[i]
+            main[up] |= main[i] or self.tags[i] == "main" and not never[i]
+
+        self.skipped, outside = never, [counted[0]] * size
+        for i in range(1, size):
+            up, kind = self.parents[i], self.kinds[i]
+            outside[i] = outside[up] + (counted[i] if kind else 0)
+            if kind and not main[i] and articles[i] <= outside[up]:
+                holds = kind == "named" and 2 * whole[i] > whole[0] or kind == "long" and whole[i] and not outside[up]
+                self.skipped[i] = self.skipped[i] or not holds
+            self.skipped[i] = self.skipped[i] or self.skipped[up]
 
 
 def densities(page: Page) -> tuple[list[float], list[float], list[int], list[int]]:
     """Density, sum of the children's densities, characters and link characters of each element."""
     size = len(page.tags)
     chars, tags, link_chars, link_tags = [0] * size, [0] * size, [0] * size, [0] * size
-    in_link = [False] * size
-    for i in range(1, size):
-        in_link[i] = page.tags[i] == "a" or in_link[page.parents[i]]
-    for element, text in page.texts:
-        if text and not page.skipped[element]:
-            length = len("".join(text.split()))
-            chars[element] += length
-            link_chars[element] += length * in_link[element]
+    for i in range(size):
+        if not page.skipped[i]:
+            chars[i], link_chars[i] = page.lengths[i], page.lengths[i] * page.in_link[i]
     for i in range(size - 1, 0, -1):
         if not page.skipped[i]:
             up = page.parents[i]
             chars[up] += chars[i]
             link_chars[up] += link_chars[i]
             tags[up] += tags[i] + 1
-            link_tags[up] += link_tags[i] + in_link[i]
+            link_tags[up] += link_tags[i] + page.in_link[i]
     share = link_chars[0] / max(chars[0], 1)
     density, sums = [0.0] * size, [0.0] * size
     for i in range(size - 1, -1, -1):

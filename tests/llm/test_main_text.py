@@ -16,6 +16,13 @@ def test_article_without_surroundings():
     assert main_text(PAGE).split("\n") == ["Title & more", f"{words} {words} {words} bold end next", "Short.", f"{words} {words}", "one", "two"]
 
 
+def test_wrappers_that_hold_the_article():
+    text, inner = WORDS.strip(), f"<nav>menu</nav><div class=sidebar>Side {WORDS}</div><div><p>{WORDS * 2}</p><p>{WORDS * 3}</p></div><div id=comments><article>{WORDS * 9}</article></div>"
+    for start, end in [("<form action=x>", "</form>"), ("<div class='layout with-sidebar'>", "</div>"), ("<form><div class=content-sidebar-wrap>", "</div></form>"),
+                       ("<div class=content-sidebar-wrap><article>", "</article></div>")]:
+        assert main_text(f"<body><header>Site</header>{start}{inner}{end}<footer>End</footer></body>").split("\n") == [" ".join([text] * 2), " ".join([text] * 3)]
+
+
 def test_odd_pages():
     assert [main_text(p) for p in (None, "", "<p>", "just text", "<p>a<", "<nav>menu</nav>", "</div></p>x")] == ["", "", "", "just text", "a<", "", "x"]
     assert main_text("<div>" * 50_000 + "deep") == "deep"
