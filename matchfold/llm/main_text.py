@@ -1,9 +1,10 @@
 """Main text of web pages by composite text density.
 
 A page becomes a tree in which every element knows its characters and tags, and how many of them lie in
-links. Its density is characters per tag, lowered where links make up much of the text. The article is
-the subtree whose children have the largest sum of densities. Inside it, parts that are mostly links and
-sparser than anything on the way from the article up to the body are left out.
+links. Its density is characters per tag, lowered where links make up much of the text. The sparsest
+element on the way from the subtree with the largest sum of densities up to the body sets a threshold for
+the whole page, and the article is the smallest part of the page that holds every block as dense as that.
+Inside it, parts that are mostly links and sparser than the threshold are left out.
 
 Parts without article text (navigation, forms, scripts, adverts, comments and the like) are recognised by
 name, role or class and do not count, unless they are wrappers that hold the article itself.
@@ -170,16 +171,38 @@ def densities(page: Page) -> tuple[list[float], list[float], list[int], list[int
     return density, sums, chars, link_chars
 
 
+def article_root(page: Page, dense: list[bool], best: int) -> int:
+    """The smallest element that holds ``best`` and all dense blocks with text of their own, or the article or main element around it."""
+    size = len(page.tags)
+    block, held = list(range(size)), [0] * size
+    for i in range(1, size):
+        if page.tags[i] not in BLOCKS:
+            block[i] = block[page.parents[i]]
+    held[best] = 1
+    for i in range(size):
+        if page.lengths[i] and not page.skipped[i] and dense[block[i]]:
+            held[block[i]] = 1
+    total = sum(held)
+    for i in range(size - 1, 0, -1):
+        held[page.parents[i]] += held[i]
+    root = max(i for i in range(size) if held[i] == total)
+    while root and (page.tags[root] not in BLOCKS or page.tags[root] in TEXT_BLOCKS):
+        root = page.parents[root]  # one paragraph or a part of it: its neighbours belong to the article too
+    at = root
+    while at:
+        root, at = at if page.tags[at] in ("article", "main") else root, page.parents[at]
+    return root
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, one a line; empty if the page has no text."""
     page = Page(html or "")
     density, sums, chars, link_chars = densities(page)
     best = max(range(len(sums)), key=sums.__getitem__) if any(sums) else 0
-    while best and (page.tags[best] not in BLOCKS or page.tags[best] in TEXT_BLOCKS):
-        best = page.parents[best]  # one paragraph or a part of it: its neighbours belong to the article too
     threshold, at = density[best], best
     while at >= 0:
         threshold, at = min(threshold, density[at]), page.parents[at] if page.tags[at] != "body" else -1
+    best = article_root(page, [d >= threshold and 2 * l <= c for d, l, c in zip(density, link_chars, chars)], best)
     inside = [False] * len(sums)
     for i in range(best, len(sums)):
         links = 2 * link_chars[i] > chars[i] and density[i] < threshold and page.tags[i] in BLOCKS

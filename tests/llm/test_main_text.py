@@ -16,6 +16,16 @@ def test_article_without_surroundings():
     assert main_text(PAGE).split("\n") == ["Title & more", f"{words} {words} {words} bold end next", "Short.", f"{words} {words}", "one", "two"]
 
 
+def test_articles_in_several_parts():
+    # Sections and a long list made up for the test, in a plain page.
+    part = lambda name, n: [f"{name} {i} {WORDS * 4}".strip() for i in range(n)]
+    for tag, n, items in [("section", 5, 0), ("div", 3, 8), ("div", 1, 20)]:
+        first, second, listed = part("first", n), part("second", n), part("item", items)
+        page = "".join(f"<{tag}><h2>Head</h2>{''.join(f'<p>{p}</p>' for p in ps)}</{tag}>" for ps in (first, second))
+        page = f"<body><div><a href=/>Home</a></div><div><h1>Title</h1>{page}<ul>{''.join(f'<li>{x}</li>' for x in listed)}</ul></div><div>Imprint</div></body>"
+        assert main_text(page).split("\n") == ["Title", "Head", *first, "Head", *second, *listed]
+
+
 def test_wrappers_that_hold_the_article():
     text, inner = WORDS.strip(), f"<nav>menu</nav><div class=sidebar>Side {WORDS}</div><div><p>{WORDS * 2}</p><p>{WORDS * 3}</p></div><div id=comments><article>{WORDS * 9}</article></div>"
     for start, end in [("<form action=x>", "</form>"), ("<div class='layout with-sidebar'>", "</div>"), ("<form><div class=content-sidebar-wrap>", "</div></form>"),
