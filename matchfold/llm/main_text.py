@@ -4,7 +4,8 @@ A page becomes a tree in which every element knows its characters and tags, and
 links. Its density is characters per tag, lowered where links make up much of the text. The sparsest
 element on the way from the subtree with the largest sum of densities up to the body sets a threshold for
 the whole page, and the article is the smallest part of the page that holds every block as dense as that.
-Inside it, parts that are mostly links and sparser than the threshold are left out.
+Inside it, only menus and groups of related links are left out; headings, paragraphs and references stay
+even where they are links as a whole.
 
 Parts without article text (navigation, forms, scripts, adverts, comments and the like) are recognised by
 name, role or class and do not count, unless they are wrappers that hold the article itself.
@@ -38,11 +39,21 @@ NAMES = frozenset(("ad ads advert advertisement adverts banner breadcrumb breadc
 LONG_NAMES = frozenset("comment comments consent cookie cookies disqus newsletter related subscribe".split())
 #: First words of classes that tell what else is on the page, such as with-sidebar.
 MODIFIERS = frozenset("has no with without".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Words in the class, id or heading of lists of references.
+CITED = frozenset(("bibliography citations endnotes footnotes literature references reflist sources "
+                   "bibliographie einzelnachweise literatur quellen références bibliografía referencias fuentes").split())
+#: So many links that stand neither in a heading nor in a paragraph are a group.
+GROUPED_LINKS = 3
 #: Elements that end when another of the same group starts.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
             "option": {"option"}}
 
 
+def _names_references(text: str) -> bool:
+    return bool(text) and not CITED.isdisjoint(re.split(r"[\W_]+", text.lower()))
+
+
 class Page(HTMLParser):
     """The element tree in page order: parents come before their children."""
 
@@ -50,6 +61,7 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.kinds = ["html"], [-1], [None]
         self.texts: list[tuple[int, str]] = []  # (element, text), with None as text where a block begins or ends
+        self.cited, self.under_cited = [False], False  # lists of references, and whether the last heading announces one
         self.open, self.counts = [0], {"html": 1}
         self.feed(html)
         self.close()
@@ -79,6 +91,10 @@ class Page(HTMLParser):
         self.tags.append(tag)
         self.parents.append(parent)
         self.kinds.append(self._kind(tag, dict(attrs)))
+        if tag in HEADINGS:
+            self.under_cited = False
+        names = " ".join(value or "" for name, value in attrs if name in ("class", "id"))
+        self.cited.append(self.cited[parent] or tag == "ol" or tag in ("ul", "dl") and self.under_cited or _names_references(names))
         if tag not in VOID:
             self.open.append(len(self.tags) - 1)
             self.counts[tag] = self.counts.get(tag, 0) + 1
@@ -92,6 +108,8 @@ class Page(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self.texts.append((self.open[-1], data))
+        if any(self.counts.get(h) for h in HEADINGS) and _names_references(data):
+            self.under_cited = True
 
     def _kind(self, tag: str, attrs: dict[str, str | None]) -> str | None:
         """Why an element may hold no article text: never, beside, long or named; None for all others."""
@@ -194,6 +212,21 @@ def article_root(page: Page, dense: list[bool], best: int) -> int:
     return root
 
 
+def link_groups(page: Page, chars: list[int], link_chars: list[int]) -> list[bool]:
+    """Which elements are menus or groups of related links: nearly all their text is links, and several of these stand in no
+    heading, paragraph or list of references."""
+    size = len(page.tags)
+    links, loose = [0] * size, [True] * size
+    for i in range(1, size):
+        tag, up = page.tags[i], page.parents[i]
+        loose[i] = loose[up] and tag not in HEADINGS and tag not in ("p", "pre") and not page.cited[i]
+        links[i] = int(tag == "a" and loose[i] and not page.skipped[i])
+    for i in range(size - 1, 0, -1):
+        links[page.parents[i]] += links[i]
+    return [n >= GROUPED_LINKS and 5 * linked > 4 * c and tag in BLOCKS and tag not in TEXT_BLOCKS
+            for n, linked, c, tag in zip(links, link_chars, chars, page.tags)]
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, one a line; empty if the page has no text."""
     page = Page(html or "")
@@ -203,10 +236,9 @@ def main_text(html: str | None) -> str:
     while at >= 0:
         threshold, at = min(threshold, density[at]), page.parents[at] if page.tags[at] != "body" else -1
     best = article_root(page, [d >= threshold and 2 * l <= c for d, l, c in zip(density, link_chars, chars)], best)
-    inside = [False] * len(sums)
+    inside, groups = [False] * len(sums), link_groups(page, chars, link_chars)
     for i in range(best, len(sums)):
-        links = 2 * link_chars[i] > chars[i] and density[i] < threshold and page.tags[i] in BLOCKS
-        inside[i] = i == best or page.parents[i] >= best and inside[page.parents[i]] and not page.skipped[i] and not links
+        inside[i] = i == best or page.parents[i] >= best and inside[page.parents[i]] and not page.skipped[i] and not groups[i]
     blocks, block = [], []
     for element, text in [*page.texts, (0, None)]:
         if text is None:

@@ -26,6 +26,15 @@ def test_articles_in_several_parts():
         assert main_text(page).split("\n") == ["Title", "Head", *first, "Head", *second, *listed]
 
 
+def test_linked_blocks_stay_and_link_groups_go():
+    text, link = (WORDS * 4).strip(), lambda x: f"<a href=/{x}>{x} linked</a>"
+    items = lambda name: "".join(f"<li>{link(name + str(i))}</li>" for i in range(4))
+    page = (f"<body><div><h1>{link('title')}</h1><p>{text}</p><h2>{link('head')}</h2><p>{link('whole')}</p><p>{text}</p><ul>{items('menu')}</ul>"
+            f"<div>{link('x')} | {link('y')} | {link('z')}</div><ol>{items('note')}</ol><h2>More</h2><ul>{items('more')}</ul><h2>References</h2><ul>{items('ref')}</ul></div>")
+    assert main_text(page).split("\n") == ["title linked", text, "head linked", "whole linked", text, *[f"note{i} linked" for i in range(4)], "More",
+                                           "References", *[f"ref{i} linked" for i in range(4)]]
+
+
 def test_wrappers_that_hold_the_article():
     text, inner = WORDS.strip(), f"<nav>menu</nav><div class=sidebar>Side {WORDS}</div><div><p>{WORDS * 2}</p><p>{WORDS * 3}</p></div><div id=comments><article>{WORDS * 9}</article></div>"
     for start, end in [("<form action=x>", "</form>"), ("<div class='layout with-sidebar'>", "</div>"), ("<form><div class=content-sidebar-wrap>", "</div></form>"),
