@@ -84,9 +84,12 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
 
     With n shingles a similar document lacks at most n/4 of them, so among n/4 + 1 one is shared. If
     only frequent ones are shared, then in a prefix of n/2 + 2 frequent shingles those that either
-    document lacks are too few to separate all the shared ones, and two neighbours are common.
+    document lacks are too few to separate all the shared ones, and two neighbours are common. A single
+    shingle has no neighbour and is an entry itself.
     """
     n = len(shingles)
+    if n == 1:
+        return shingles
     at = np.minimum(np.searchsorted(frequent, shingles), max(len(frequent) - 1, 0))
     often = frequent[at] == shingles if len(frequent) else np.zeros(n, bool)
     rare = shingles[~often]

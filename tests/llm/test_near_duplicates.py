@@ -71,6 +71,14 @@ def test_similar_sets_share_a_signature():
             assert set(signatures(a, frequent).tolist()) & set(signatures(b, frequent).tolist())
 
 
+def test_many_spellings_of_one_short_text(spark):
+    # Made up for the test: one text of five words in 24 spellings, all of them counted.
+    words = "one short text of words"
+    rows = [(i, "".join(c.upper() if i >> k & 1 else c for k, c in enumerate(words))) for i in range(40) if not i & 8]
+    got = near_duplicate_components(spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)).collect()
+    assert len({text for _, text in rows}) == 24 and {r.component_id for r in got} == {0}
+
+
 def test_sketches_only_rule_out_dissimilar_sets():
     pick, ruled_out = np.random.default_rng(2), 0
     for _ in range(3000):
