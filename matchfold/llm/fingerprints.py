@@ -99,15 +99,14 @@ def ball(bits: int, radius: int) -> list[int]:
     return sorted(masks)
 
 
-def _places(plan: list[tuple[int, int, int]], whole_ball: bool) -> Column:
-    """An array of keys of a fingerprint: (segment, value) as one number, or all those in the ball around it."""
-    keys = []
-    for number, (low, bits, radius) in enumerate(plan):
-        value = F.shiftrightunsigned("fingerprint", low).bitwiseAND(F.lit((1 << bits) - 1)) if bits < BITS else F.col("fingerprint")
-        own = value.bitwiseOR(F.lit(number << 40))
-        keys.append(F.transform(F.array(*[F.lit(mask).cast("bigint") for mask in (ball(bits, radius) if whole_ball else [0])]),
-                                lambda mask, own=own: own.bitwiseXOR(mask)))
-    return F.concat(*keys)
+def places(plan: list[tuple[int, int, int]], whole_ball: bool) -> Column:
+    """An array of table places of a fingerprint, segment and value as one number: its own, or all in the balls around them."""
+    def around(number: int, low: int, bits: int, radius: int) -> Column:
+        own = F.shiftrightunsigned("fingerprint", low).bitwiseAND(F.lit((1 << bits) - 1)).bitwiseOR(F.lit(number << 40))
+        masks = ball(bits, radius) if whole_ball else [0]
+        return F.transform(F.array(*[F.lit(mask).cast("bigint") for mask in masks]), lambda mask: own.bitwiseXOR(mask))
+
+    return F.concat(*[around(number, *segment) for number, segment in enumerate(plan)])
 
 
 def _near(a: str, b: str) -> Column:
@@ -123,15 +122,15 @@ def near_fingerprints(fingerprints: DataFrame) -> DataFrame:
         return spark.read.parquet(f"{folder}/{name}")
 
     plan = segment_plan(fingerprints.count())
-    entries = fingerprints.select("fingerprint", F.explode(_places(plan, False)).alias("place"))
+    entries = fingerprints.select("fingerprint", F.explode(places(plan, False)).alias("place"))
     firsts = entries.groupBy("place").agg(F.min("fingerprint").alias("first"))
     to_first = entries.join(firsts, "place").where((F.col("fingerprint") != F.col("first")) & _near("fingerprint", "first"))
     to_first = saved(to_first.select(F.col("first").alias("a"), F.col("fingerprint").alias("b")), "to-first")
     joined = connected_components(to_first).withColumnRenamed("node", "fingerprint")
     placed = saved(fingerprints.join(joined, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint")), "placed")
 
-    asked = placed.select(F.col("fingerprint").alias("a"), F.col("component").alias("of_a"), F.explode(_places(plan, True)).alias("place"))
-    held = placed.select(F.col("fingerprint").alias("b"), F.col("component").alias("of_b"), F.explode(_places(plan, False)).alias("place"))
+    asked = placed.select(F.col("fingerprint").alias("a"), F.col("component").alias("of_a"), F.explode(places(plan, True)).alias("place"))
+    held = placed.select(F.col("fingerprint").alias("b"), F.col("component").alias("of_b"), F.explode(places(plan, False)).alias("place"))
     # The ball is symmetric: each pair is found from its smaller side.
     between = asked.join(held, "place").where((F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b")) & _near("a", "b"))
     between = saved(between.select("a", "b").distinct(), "between")

@@ -5,7 +5,7 @@ import pytest
 import xxhash
 
 from matchfold.llm import fingerprints, words
-from matchfold.llm.fingerprints import ball, fingerprint, near_fingerprints, segment_plan, similar_fingerprints
+from matchfold.llm.fingerprints import ball, fingerprint, near_fingerprints, places, segment_plan, similar_fingerprints
 
 
 def brute_fingerprint(text):
@@ -53,6 +53,14 @@ def test_linked_fingerprints_meet_in_a_segment(count):
     assert ball(3, 1) == [0, 1, 2, 4] and len(ball(32, 2)) == 529
 
 
+def test_table_places_are_segment_values(spark):
+    value, plan = 0xFEDCBA9876543210, [(0, 32, 0), (32, 32, 1)]
+    frame = spark.createDataFrame([(value - (1 << 64),)], "fingerprint bigint")
+    own, around = frame.select(places(plan, False), places(plan, True)).first()
+    assert own == [0x76543210, 1 << 40 | 0xFEDCBA98]
+    assert sorted(around) == sorted([own[0], own[1], *[own[1] ^ 1 << bit for bit in range(32)]])
+
+
 @pytest.mark.parametrize("count", [1, 10 ** 7, 10 ** 11])
 def test_components_against_every_pair(spark, monkeypatch, count):
     pick = random.Random(5)
