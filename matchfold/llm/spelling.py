@@ -27,7 +27,7 @@ from matchfold.session import scratch_path
 
 LEAST_LETTERS, LEAST_COUNT, TIMES_AS_FREQUENT = 6, 5, 5
 #: Words counted at once on a task, words of a block, and 64-bit parts of bit sets worked on at once.
-COUNTED_TOGETHER, BLOCK_WORDS, CELLS = 1 << 20, 4096, 1 << 18
+COUNTED_TOGETHER, BLOCK_WORDS, CELLS = 1 << 18, 4096, 1 << 18
 #: Latin-1 with A to Z in lower case and a space for whatever is neither a letter of ASCII nor from U+00C0 on.
 LETTERS = bytes(c if c >= 0xC0 or c < 128 and chr(c).isalpha() else 32 for c in range(256)).lower()
 WORD_TYPE = "word string, n bigint"
