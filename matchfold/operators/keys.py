@@ -135,6 +135,17 @@ def raise_violations(violations: DataFrame, table: str) -> None:
         raise ContractViolation(f"{table}: {detail}")
 
 
+def reference_violations(df: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
+    """One row per value of ``column`` that ``parent`` lacks, in the form of :func:`key_violations`; nulls are allowed.
+
+    The values are made distinct first, so a key that very many rows hold is looked up once.
+    """
+    held = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+    known = parent.select(F.col(key).alias("__known"))
+    return (held.join(known, F.col(column) == F.col("__known"), "left_anti")
+            .select(F.lit("missing").alias("rule"), F.lit(column).alias("columns"), F.col(column).cast("string").alias("value"), "rows"))
+
+
 def orphans(child: DataFrame, parent: DataFrame, on: list[tuple[str, str]]) -> DataFrame:
     """Rows of ``child`` whose non-null reference has no match in ``parent``.
 

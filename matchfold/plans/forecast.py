@@ -20,6 +20,7 @@ from matchfold.operators.names import canonicalize, prepare_aliases
 from matchfold.plans.model import TARGETS, BoosterSettings, fit_stage_models, score_rows
 from matchfold.plans.reports import rank_top
 from matchfold.plans.warehouse import CURRENT_COMPETITION, CURRENT_YEAR, WarehouseBuild
+from matchfold.sources.tables import slice_key
 
 # Published stage name of each label column.
 STAGE_NAMES = {"winner": "champion", "finalist": "finalist", "semi_finalist": "semifinalist",
@@ -88,7 +89,7 @@ def predicted_champion(shares: DataFrame) -> DataFrame:
 
 @dataclass
 class PublishResult:
-    """Outcome of one publish: rows as stored, teams left out, rows written."""
+    """Outcome of one publish: rows as stored, teams left out (stored with them), rows written (kept in the commit log)."""
 
     predictions: DataFrame
     unmatched: DataFrame
@@ -128,10 +129,9 @@ def publish_predictions(build: WarehouseBuild, wide: DataFrame, model_version: s
     taken = others.agg(F.max("prediction_id")).first()[0] or 0
     numbered = number_rows(rows, ["country_id", "predicted_stage", "win_probability"], "prediction_id", start=taken + 1)
     w.validate("predictions", numbered)
-    written = w.replace_slice(numbered, model_version, edition_id)
-    stored = w.read("predictions").where((F.col("model_version") == model_version)
-                                         & (F.col("edition_id") == edition_id))
-    return PublishResult(stored, unmatched, written)
+    written = w.replace_slice(numbered, model_version, edition_id, {"unmatched": unmatched.select("team", "canonical_name").distinct()})
+    key = slice_key(model_version, edition_id)
+    return PublishResult(w.predictions.read(key), w.predictions.read_report(key, "unmatched"), written)
 
 
 def score_and_publish(build: WarehouseBuild, model_version: str, settings: BoosterSettings = BoosterSettings(),

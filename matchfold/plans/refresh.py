@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +19,7 @@ from pyspark.sql import types as T
 from matchfold.plans.forecast import score_and_publish
 from matchfold.plans.model import BoosterSettings
 from matchfold.plans.warehouse import WarehouseBuild
+from matchfold.sources.feeds import read_if_present
 from matchfold.sources.landing import FILE_KINDS, stage_files
 
 STEPS = ["stage", "dim_country", "dim_edition", "dim_player", "fact_matches", "fact_player_stats",
@@ -50,10 +50,8 @@ class Refresh:
         return f"{self.root}/staging"
 
     def _log(self) -> list:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
-        except AnalysisException:
-            return []
+        found = read_if_present(self.spark, self.log_path, LOG_SCHEMA)
+        return found.collect() if found is not None else []
 
     def _record(self, run_id: str, step: str, as_of: dt.datetime) -> None:
         row = self.spark.createDataFrame([(run_id, step, as_of, dt.datetime.now())], LOG_SCHEMA)
@@ -105,14 +103,11 @@ class Refresh:
         build = WarehouseBuild(self.spark, self.feeds_root, self.root)
         out = build.warehouse.summary()
         for kind in FILE_KINDS:
-            path = f"{self.staging_root}/stg_{kind}"
-            try:
-                staged = self.spark.read.parquet(path).agg(
+            staged = read_if_present(self.spark, f"{self.staging_root}/stg_{kind}")
+            if staged is not None:
+                out = out.unionByName(staged.agg(
                     F.lit(f"stg_{kind}").alias("table_name"), F.count(F.lit(1)).alias("rows"),
-                    F.lit(None).cast("bigint").alias("min_key"), F.lit(None).cast("bigint").alias("max_key"))
-                out = out.unionByName(staged)
-            except AnalysisException:
-                continue
+                    F.lit(None).cast("bigint").alias("min_key"), F.lit(None).cast("bigint").alias("max_key")))
         return out
 
 

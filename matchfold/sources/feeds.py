@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 FEED_TABLES = (
     "team_aliases", "editions", "entrants", "match_results", "player_stats",
-    "team_features", "squad_stats", "fixtures", "top_scorers", "landing_files",
+    "team_features", "squad_stats", "fixtures", "top_scorers", "landing_files", "live_results", "player_registrations",
 )
 
 
@@ -22,6 +24,17 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
     return df.select(*columns) if columns else df
 
 
+def read_if_present(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing has been written. A table that exists but
+    cannot be read is an error, so that nobody takes it for an empty one and overwrites it."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as problem:
+        if problem.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` from ``root`` as a stream of newly arriving Parquet files."""
     path = f"{root.rstrip('/')}/{name}.parquet"
@@ -82,3 +95,11 @@ class Feeds:
     @cached_property
     def landing_files(self) -> DataFrame:
         return self.table("landing_files")
+
+    @cached_property
+    def live_results(self) -> DataFrame:
+        return self.table("live_results")
+
+    @cached_property
+    def player_registrations(self) -> DataFrame:
+        return self.table("player_registrations")

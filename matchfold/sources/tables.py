@@ -8,15 +8,18 @@ would otherwise dangle).
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchfold.operators.keys import key_violations, number_rows, raise_violations
+from matchfold.operators.keys import key_violations, number_rows, raise_violations, reference_violations
+from matchfold.sources.feeds import read_if_present
+from matchfold.sources.slices import SlicedTable
+
+
+COUNTRY, EDITION = ("dim_country", "country_id"), ("dim_tournament_edition", "edition_id")
 
 
 @dataclass(frozen=True)
@@ -28,7 +31,8 @@ class TableContract:
     key: str | None = None
     natural_key: tuple[str, ...] = ()
     not_null: tuple[str, ...] = ()
-    partition_by: tuple[str, ...] = ()
+    #: (column, table, its key) for each column that holds keys of another table; nulls are allowed.
+    references: tuple[tuple[str, str, str], ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -63,25 +67,25 @@ CONTRACTS = {c.name: c for c in [
     TableContract("dim_player", _schema(
         "player_id bigint, player_name string, country_id bigint, position string, club string, "
         "date_of_birth date"),
-        key="player_id", not_null=("player_name",)),
+        key="player_id", not_null=("player_name",), references=(("country_id", *COUNTRY),)),
     TableContract("fact_matches", _schema(
         "match_id bigint, edition_id bigint, home_country_id bigint, away_country_id bigint, "
         "home_score int, away_score int, stage string, venue string, match_date date, notes string"),
-        key="match_id"),
+        key="match_id", references=(("edition_id", *EDITION), ("home_country_id", *COUNTRY), ("away_country_id", *COUNTRY))),
     TableContract("fact_player_stats", _schema(
         "stat_id bigint, player_id bigint, edition_id bigint, goals int, assists int, penalties int, "
         "matches_played int, stat_date date"),
-        key="stat_id"),
+        key="stat_id", references=(("player_id", "dim_player", "player_id"), ("edition_id", *EDITION))),
     TableContract("fact_team_stats", _schema(
         "team_stat_id bigint, country_id bigint, edition_id bigint, goals_for int, goals_against int, "
         "shots int, possession_pct decimal(5,2), yellow_cards int, red_cards int, "
         "squad_age_avg decimal(4,1), market_value decimal(12,2), stat_date date"),
-        key="team_stat_id"),
+        key="team_stat_id", references=(("country_id", *COUNTRY), ("edition_id", *EDITION))),
     TableContract("predictions", _schema(
         "prediction_id bigint, country_id bigint, edition_id bigint, predicted_stage string, "
         "win_probability decimal(5,4), model_version string, predicted_at timestamp_ntz"),
         key="prediction_id", natural_key=("country_id", "predicted_stage", "model_version", "edition_id"),
-        partition_by=("model_version", "edition_id")),
+        references=(("country_id", *COUNTRY), ("edition_id", *EDITION))),
 ]}
 
 # Tables holding keys of another table. Replacing the referenced table empties these.
@@ -118,7 +122,6 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._catalog_name = f"predictions_{uuid.uuid4().hex[:10]}"
         self.audit: dict[str, int] = {}
         self._known: dict[str, bool] = {}
 
@@ -129,28 +132,28 @@ class Warehouse:
         """Whether ``table`` has been written; looked up on storage once, then remembered."""
         if table not in self._known:
             # With the schema given, resolving the path lists files but reads no footers.
-            try:
-                self.spark.read.schema(CONTRACTS[table].schema).parquet(self.path(table))
-                self._known[table] = True
-            except AnalysisException:
-                self._known[table] = False
+            self._known[table] = read_if_present(self.spark, self.path(table), CONTRACTS[table].schema) is not None
         return self._known[table]
 
     def read(self, table: str) -> DataFrame:
         """The table as stored, or an empty frame of its schema when it was never written."""
         contract = CONTRACTS[table]
+        if table == "predictions":
+            return self.predictions.read()
         if not self.exists(table):
             return self.spark.createDataFrame([], contract.schema)
         return conform(self.spark.read.schema(contract.schema).parquet(self.path(table)), contract)
 
     def validate(self, table: str, df: DataFrame) -> None:
-        """Fail before writing when a key repeats or a not-null column has nulls (one job)."""
+        """Fail before writing when a key repeats, a not-null column has nulls or a key refers to a missing row (one job)."""
         contract = CONTRACTS[table]
         problems = []
         if contract.key:
             problems.append(key_violations(df, [contract.key], [contract.key]))
         if contract.natural_key or contract.not_null:
             problems.append(key_violations(df, list(contract.natural_key) or [contract.key], list(contract.not_null)))
+        for column, parent, key in contract.references:
+            problems.append(reference_violations(df, column, self.read(parent), key))
         if problems:
             union = problems[0]
             for p in problems[1:]:
@@ -161,14 +164,14 @@ class Warehouse:
         contract = CONTRACTS[table]
         # Rows written are counted while writing (no second pass) and kept in ``audit``.
         observation = Observation(f"write_{table}")
-        writer = conform(df, contract).observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
-        if contract.partition_by:
-            writer = writer.partitionBy(*contract.partition_by)
-        writer.parquet(self.path(table))
+        conform(df, contract).observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(self.path(table))
         self._known[table] = True
         self.audit[table] = observation.get["rows"]
 
     def empty(self, table: str) -> None:
+        if table == "predictions":
+            self.predictions.clear()
+            return
         self._write(table, self.spark.createDataFrame([], CONTRACTS[table].schema))
 
     def replace(self, table: str, df: DataFrame, validate: bool = True) -> DataFrame:
@@ -212,40 +215,20 @@ class Warehouse:
 
     # -- prediction slices -------------------------------------------------------------
 
-    def _register_predictions(self) -> str:
-        """Register the predictions folder as a partitioned table and pick up its partitions."""
-        contract = CONTRACTS["predictions"]
-        name = self._catalog_name
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in contract.schema.fields)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
-            f"PARTITIONED BY ({', '.join(contract.partition_by)}) LOCATION '{self.path('predictions')}'")
-        self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        return name
+    @property
+    def predictions(self) -> SlicedTable:
+        return SlicedTable(self.spark, self.path("predictions"), CONTRACTS["predictions"].schema)
 
-    def replace_slice(self, rows: DataFrame, model_version: str, edition_id: int) -> int:
-        """Replace the predictions of one model version and edition with ``rows`` in one commit.
+    def replace_slice(self, rows: DataFrame, model_version: str, edition_id: int,
+                      reports: dict[str, DataFrame] | None = None) -> int:
+        """Replace the predictions of one model version and edition with ``rows`` in one step.
 
         Other versions and editions stay as they are. An empty ``rows`` clears the slice. Returns
         the number of rows written.
         """
-        contract = CONTRACTS["predictions"]
-        if not self.exists("predictions"):
-            self.empty("predictions")
-        name = self._register_predictions()
-        data_cols = [c for c in contract.columns if c not in contract.partition_by]
-        slice_rows = conform(rows, contract).select(*data_cols)
-        view = f"__slice_{uuid.uuid4().hex[:10]}"
-        slice_rows.createOrReplaceTempView(view)
-        try:
-            self.spark.sql(
-                f"INSERT OVERWRITE TABLE {name} PARTITION (model_version = '{_sql_text(model_version)}', "
-                f"edition_id = {int(edition_id)}) SELECT {', '.join(data_cols)} FROM {view}")
-        finally:
-            self.spark.catalog.dropTempView(view)
-        return self.spark.read.parquet(self.path("predictions")).where(
-            (F.col("model_version") == model_version) & (F.col("edition_id") == edition_id)).count()
-
-
-def _sql_text(value: str) -> str:
-    return value.replace("\\", "\\\\").replace("'", "\\'")
+        return self.predictions.replace(slice_key(model_version, edition_id), conform(rows, CONTRACTS["predictions"]), reports).rows
+
+
+def slice_key(model_version: str, edition_id: int) -> dict:
+    """The name of a slice of the predictions table."""
+    return {"model_version": model_version, "edition_id": int(edition_id)}

@@ -11,10 +11,10 @@ the same partition), and files named in an earlier batch's report are skipped.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchfold.sources.feeds import read_if_present
 from matchfold.sources.landing import kind_columns, parsed_lines, report_of, typed_rows, types_of
 
 
@@ -38,14 +38,11 @@ class LandingIngest:
         return f"{self.root}/load_report"
 
     def _read(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:
-            return None
+        return read_if_present(self.spark, path)
 
-    def _write_batch(self, df: DataFrame, path: str, batch_id: int) -> None:
+    def _write_batch(self, df: DataFrame, path: str, batch_id: int, *partition_by: str) -> None:
         (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by, "batch").parquet(path))
 
     def on_batch(self, files: DataFrame, batch_id: int) -> None:
         files = files.checkpoint(eager=True)
@@ -57,7 +54,7 @@ class LandingIngest:
         files = files.groupBy("file_name").agg(F.min_by(F.struct("received_at", "content"), "received_at").alias("f")) \
             .select("file_name", "f.received_at", "f.content").checkpoint(eager=True)
         lines = parsed_lines(files).checkpoint(eager=True)
-        self._write_batch(lines, self.rows_path, batch_id)
+        self._write_batch(lines, self.rows_path, batch_id, "kind")
         self._write_batch(types_of(lines), self.types_path, batch_id)
         self._write_batch(report_of(lines), self.report_path, batch_id)
 

@@ -3,8 +3,11 @@ from decimal import Decimal
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from matchfold.operators.keys import ContractViolation
+from matchfold.sources.feeds import read_if_present
 from matchfold.sources.tables import CONTRACTS, Warehouse, dependants_of
 
 
@@ -60,3 +63,47 @@ def test_writes_are_counted_while_written(spark):
     countries = spark.createDataFrame([(1, "A", None, None), (2, "B", "X", 3)], CONTRACTS["dim_country"].schema)
     w.replace("dim_country", countries)
     assert w.audit["dim_country"] == 2
+
+
+def test_a_failed_publish_leaves_the_old_slice(spark):
+    w = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    w.replace_slice(_prediction_rows(spark, "v1", 0.5), "v1", 7)
+    broken = _prediction_rows(spark, "v1", 0.25).repartition(3).withColumn(
+        "win_probability", F.when(F.col("prediction_id") == 11, F.raise_error(F.lit("stopped half way")).cast("decimal(5,4)")).otherwise(F.col("win_probability")))
+    with pytest.raises(Exception, match="stopped half way"):
+        w.replace_slice(broken, "v1", 7)
+    assert [float(r.win_probability) for r in w.read("predictions").collect()] == [0.5] * 6
+    # Rows written without a commit, as a publish stopped before its last step leaves them, do not count.
+    _prediction_rows(spark, "v1", 0.75).write.parquet(f"{w.predictions.root}/not-committed/rows")
+    assert w.read("predictions").count() == 6
+    assert [r.rows for r in w.predictions.log().collect()] == [6]
+
+
+def test_clearing_predictions_ends_all_slices(spark):
+    w = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    for version, edition in [("v1", 7), ("v'2\\", 8)]:
+        w.replace_slice(_prediction_rows(spark, version, 0.5), version, edition)
+    assert w.predictions.read({"model_version": "v'2\\", "edition_id": 8}).count() == 6
+    w.empty("predictions")
+    assert w.read("predictions").count() == 0
+    w.replace_slice(_prediction_rows(spark, "v1", 0.5), "v1", 7)
+    assert w.read("predictions").count() == 6
+
+
+def test_keys_of_missing_rows_stop_the_write(spark):
+    w = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    w.replace("dim_country", spark.createDataFrame([(1, "A", None, None)], CONTRACTS["dim_country"].schema))
+    players = lambda *countries: spark.createDataFrame([(i, f"P{i}", c, None, None, None) for i, c in enumerate(countries)],
+                                                       CONTRACTS["dim_player"].schema)
+    w.replace("dim_player", players(1, None))
+    with pytest.raises(ContractViolation, match="missing country_id 5 x2"):
+        w.replace("dim_player", players(1, 5, 5))
+    assert w.read("dim_player").count() == 2
+
+
+def test_an_unreadable_table_is_not_taken_for_a_missing_one(spark, tmp_path):
+    assert read_if_present(spark, str(tmp_path / "nothing")) is None
+    (tmp_path / "table").mkdir()
+    (tmp_path / "table" / "part.parquet").write_bytes(b"not a Parquet file")
+    with pytest.raises(Exception):
+        read_if_present(spark, str(tmp_path / "table")).collect()
