@@ -22,6 +22,13 @@ BOOLEAN_TEXT = r"^(?i)(true|false)$"
 CSV_FIELD = r',("(?:[^"]|"")*+"|[^,]*+)'
 
 
+# One CSV record and its line ending. Only a quote at the start of a field opens a quoted one, which may then
+# hold line breaks; a quote that is never closed is plain text.
+_PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_FIELD = rf'(?:"(?:[^"]|"")*+"{_PLAIN}|{_PLAIN})'
+CSV_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -69,6 +76,14 @@ def csv_cell(cell: str | Column) -> Column:
     return F.when(~is_null_token(c), c)
 
 
+def csv_records(text: str | Column) -> Column:
+    """Split a CSV text into an array of records without their line endings. A line break inside a quoted
+    field belongs to the field."""
+    # The pattern also matches the empty rest after the last line ending or record.
+    found = F.regexp_extract_all(_col(text), F.lit(CSV_RECORD), 1)
+    return F.slice(found, 1, F.greatest(F.size(found) - 1, F.lit(1)))
+
+
 def csv_fields(line: str | Column) -> Column:
     """Split one CSV line into an array of field texts.
 

@@ -2,7 +2,7 @@
 
 Each received file is one row (name, arrival time, bytes). Decoding picks UTF-8 when the whole
 file is valid UTF-8 and Latin-1 otherwise, so an accented name reads the same from either kind
-of file. Lines are split and fields parsed with built-in string functions; type inference is one
+of file. Records are split, with line breaks inside quotes kept, and fields parsed with built-in string functions; type inference is one
 combinable aggregate over (file, column) cells. Work spreads over files; no file's rows are
 gathered anywhere but in the task that reads that file.
 """
@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchfold.functions.expressions import (BOOLEAN_TEXT, DECIMAL_TEXT, INTEGER_TEXT, csv_cell,
-                                             csv_fields)
+                                             csv_fields, csv_records)
 from matchfold.session import require_checkpoint_dir
-from matchfold.sources.feeds import Feeds
+from matchfold.sources.feeds import Feeds, read_if_present
 
 # Kinds of raw files; a kind names its staging table stg_<kind>.
 FILE_KINDS = ("players", "teams", "matches")
@@ -71,11 +71,11 @@ def decode_csv_encoding(spark: SparkSession, root: str) -> DataFrame:
 def parsed_lines(landing: DataFrame) -> DataFrame:
     """(file_name, kind, encoding, header, line, fields): every file decoded and split once.
 
-    Line 0 is the header itself (so a file without data rows still appears); data lines follow
-    from 1, empty lines skipped. The header rides along on every row, so later steps need no
+    Line 0 is the header itself (so a file without data rows still appears); data records follow
+    from 1, empty ones skipped. The header rides along on every row, so later steps need no
     join to find column names.
     """
-    decoded = decode_files(landing).select("file_name", "encoding", line_array("text").alias("lines"))
+    decoded = decode_files(landing).select("file_name", "encoding", csv_records("text").alias("lines"))
     with_header = decoded.select("file_name", file_kind("file_name").alias("kind"), "encoding",
                                  csv_fields(F.col("lines")[0]).alias("header"), "lines")
     rows = (with_header.select("file_name", "kind", "encoding", "header", F.posexplode("lines").alias("pos", "text"))
@@ -96,11 +96,6 @@ def headers_of(lines: DataFrame) -> DataFrame:
         F.first("header").alias("header"), F.count_if(F.col("line") > 0).cast("bigint").alias("rows"))
 
 
-def file_headers(landing: DataFrame) -> DataFrame:
-    """(file_name, kind, encoding, header, rows): the header and data-row count of every file."""
-    return headers_of(parsed_lines(landing))
-
-
 def types_of(lines: DataFrame) -> DataFrame:
     """(file_name, position, column_name, spark_type, has_values) from :func:`parsed_lines` output.
 
@@ -165,6 +160,15 @@ def kind_columns(types: DataFrame) -> dict[str, list[tuple[str, str]]]:
             for kind, cols in sorted(meta.items())}
 
 
+def text_columns(lines: DataFrame) -> dict[str, list[tuple[str, str]]]:
+    """Columns of each kind's staging table as :func:`kind_columns` gives them, all of them text."""
+    columns = lines.where(F.col("line") == 0).select("kind", F.posexplode("header").alias("position", "column_name"))
+    found: dict[str, list[tuple[str, str]]] = {}
+    for r in columns.groupBy("kind", "column_name").agg(F.min("position").alias("position")).orderBy("kind", "position", "column_name").collect():
+        found.setdefault(r["kind"], []).append((r["column_name"], "string"))
+    return found
+
+
 def typed_rows(rows: DataFrame, kind: str, columns: list[tuple[str, str]]) -> DataFrame:
     """Staging rows of one kind from parsed rows: ``source_file``, ``line`` and one typed column
     per name, looked up in each row's own header (absent columns are null)."""
@@ -188,29 +192,39 @@ def report_of(lines: DataFrame) -> DataFrame:
                                     F.lit("loaded").alias("status"))
 
 
-def stage_frames(landing: DataFrame) -> StagingLoad:
-    """Typed staging rows per kind (with a ``source_file`` column) and the per-file report.
+def stage_frames(landing: DataFrame, as_text: bool = False) -> StagingLoad:
+    """Typed staging rows per kind (with a ``source_file`` column) and the per-file report. With ``as_text``
+    every column stays text, for loads that convert cells by their own rules.
 
     Files are decoded and split once; the parsed lines are saved to the checkpoint folder and
     feed the type inference, the report and the typed tables.
     """
     require_checkpoint_dir(landing.sparkSession)
     lines = parsed_lines(landing).checkpoint(eager=True)
-    columns = kind_columns(types_of(lines))
+    columns = text_columns(lines) if as_text else kind_columns(types_of(lines))
     tables = {kind: typed_rows(lines, kind, cols) for kind, cols in columns.items()}
     return StagingLoad(report_of(lines), tables)
 
 
-def stage_files(landing: DataFrame, staging_root: str) -> StagingLoad:
+def stage_files(landing: DataFrame, staging_root: str, as_text: bool = False) -> StagingLoad:
     """Replace each kind's staging table ``<staging_root>/stg_<kind>`` with all rows of all its
-    files; return the report and the tables as stored. Loading twice gives the same result."""
-    load = stage_frames(landing)
+    files; return the report and the tables as stored. Loading twice gives the same result.
+
+    The table of a kind that has no file in this load is emptied, so that no earlier rows stay behind.
+    """
+    load = stage_frames(landing, as_text)
     spark = landing.sparkSession
     stored = {}
     for kind, df in load.tables.items():
         path = f"{staging_root.rstrip('/')}/stg_{kind}"
         df.write.mode("overwrite").parquet(path)
         stored[kind] = spark.read.parquet(path)
+    for kind in set(FILE_KINDS) - set(stored):
+        path = f"{staging_root.rstrip('/')}/stg_{kind}"
+        earlier = read_if_present(spark, path)
+        if earlier is not None:
+            spark.createDataFrame([], earlier.schema).write.mode("overwrite").parquet(path)
+            stored[kind] = spark.read.schema(earlier.schema).parquet(path)
     return StagingLoad(load.report, stored)
 
 
@@ -221,11 +235,15 @@ def stage_landing_files(spark: SparkSession, root: str) -> DataFrame:
     return load.report
 
 
-def manifest_status(manifest: DataFrame, landing: DataFrame) -> DataFrame:
-    """(file_name, status, rows) for every expected file: 'loaded' with its data-row count when a
-    file of exactly that name was received, else 'missing' with null rows."""
-    counts = file_headers(landing).select(F.col("file_name").alias("__received"), "rows")
+def load_manifest(manifest: DataFrame, landing: DataFrame, staging_root: str) -> DataFrame:
+    """Stage the files that ``manifest`` names and report on each: (file_name, status, rows), 'loaded' with
+    its data-row count when a file of exactly that name was received, else 'missing' with null rows.
+
+    Received files that the manifest does not name are left alone. A missing file never stops the others.
+    """
     expected = manifest.select("file_name")
+    load = stage_files(landing.join(expected.distinct(), "file_name", "left_semi"), staging_root)
+    counts = load.report.select(F.col("file_name").alias("__received"), "rows")
     joined = expected.join(counts, expected["file_name"] == counts["__received"], "left")
     return joined.select("file_name", F.when(F.col("__received").isNotNull(), "loaded").otherwise("missing")
                          .alias("status"), "rows")

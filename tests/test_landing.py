@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from conftest import data_dir
-from matchfold.sources.landing import (column_types, decode_files, file_lines, manifest_status, stage_files,
+from matchfold.sources.landing import (column_types, decode_files, file_lines, load_manifest, stage_files,
                                        stage_frames)
 
 NULLS = {"", "NA", "N/A", "NULL", "None", "nan"}
@@ -115,13 +115,15 @@ def test_staging_twice_gives_the_same_tables(spark, tmp_path):
     assert a == b
 
 
-def test_manifest_reports_missing_files(spark):
+def test_manifest_loads_what_exists_and_reports_the_rest(spark, tmp_path):
     files = made_up_files(spark)
     manifest = spark.createDataFrame([("p00/teams_0002.csv",), ("p00/Teams_0002.csv",), ("x/none.csv",)],
                                      "file_name string")
-    got = {r.file_name: (r.status, r.rows) for r in manifest_status(manifest, files).collect()}
+    got = {r.file_name: (r.status, r.rows) for r in load_manifest(manifest, files, str(tmp_path)).collect()}
     assert got == {"p00/teams_0002.csv": ("loaded", 2), "p00/Teams_0002.csv": ("missing", None),
                    "x/none.csv": ("missing", None)}
+    assert [r.team for r in spark.read.parquet(str(tmp_path / "stg_teams")).orderBy("line").collect()] == ["Vígalna", "Drafén"]
+    assert not (tmp_path / "stg_players").exists()
 
 
 def test_raw_files_from_storage_stage_like_the_landing_table(spark, tmp_path):
@@ -135,3 +137,25 @@ def test_raw_files_from_storage_stage_like_the_landing_table(spark, tmp_path):
     assert sorted(r.file_name for r in raw.collect()) == ["p00/players_0001.csv", "p00/teams_0002.csv"]
     want = sorted(map(tuple, stage_frames(files).tables["teams"].collect()))
     assert sorted(map(tuple, stage_frames(raw).tables["teams"].collect())) == want
+
+
+def files_of(spark, texts):
+    rows = [(name, dt.datetime(2026, 6, 1), bytearray(text.encode())) for name, text in texts.items()]
+    return spark.createDataFrame(rows, "file_name string, received_at timestamp_ntz, content binary")
+
+
+def test_quoted_cells_hold_line_breaks(spark):
+    # Invented CSV text for the test.
+    text = ('player,"long\r\nheader",goals\r\n"Ana\nVix","a ""b""\r\n\r\nc",1\r\n\r\nBo 5" Lu,"x,\ny"z,2\nplain,"never closed,3\nCy,,4')
+    load = stage_frames(files_of(spark, {"p00/players_0001.csv": text}))
+    rows = load.tables["players"].orderBy("line").collect()
+    assert [tuple(r)[2:] for r in rows] == [("Ana\nVix", 'a "b"\r\n\r\nc', 1), ('Bo 5" Lu', "x,\ny", 2), ("plain", '"never closed', 3), ("Cy", None, 4)]
+    assert [(r["rows"], r["columns"]) for r in load.report.collect()] == [(4, 3)]
+
+
+def test_a_kind_without_files_loses_its_old_rows(spark, tmp_path):
+    both = files_of(spark, {"players_1.csv": "player\nAna\n", "teams_1.csv": "team\nX\n"})
+    stage_files(both, str(tmp_path))
+    stage_files(both.where("file_name like 'teams%'"), str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "stg_players")).count() == 0
+    assert spark.read.parquet(str(tmp_path / "stg_teams")).count() == 1
