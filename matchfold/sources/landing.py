@@ -169,10 +169,11 @@ def text_columns(lines: DataFrame) -> dict[str, list[tuple[str, str]]]:
     return found
 
 
-def typed_rows(rows: DataFrame, kind: str, columns: list[tuple[str, str]]) -> DataFrame:
+def typed_rows(rows: DataFrame, kind: str, columns: list[tuple[str, str]], with_header: bool = False) -> DataFrame:
     """Staging rows of one kind from parsed rows: ``source_file``, ``line`` and one typed column
-    per name, looked up in each row's own header (absent columns are null)."""
-    select = [F.col("file_name").alias("source_file"), F.col("line")]
+    per name, looked up in each row's own header (absent columns are null). ``with_header`` adds
+    ``source_columns``, the names that the row's file has, which tells an absent column from a blank cell."""
+    select = [F.col("file_name").alias("source_file"), F.col("line"), *([F.col("header").alias("source_columns")] if with_header else [])]
     for name, t in columns:
         cell = csv_cell(F.get(F.col("fields"), F.array_position("header", F.lit(name)).cast("int") - 1))
         typed = F.lower(cell) == "true" if t == "boolean" else cell.cast(t)
@@ -194,7 +195,7 @@ def report_of(lines: DataFrame) -> DataFrame:
 
 def stage_frames(landing: DataFrame, as_text: bool = False) -> StagingLoad:
     """Typed staging rows per kind (with a ``source_file`` column) and the per-file report. With ``as_text``
-    every column stays text, for loads that convert cells by their own rules.
+    every column stays text, for loads that convert cells by their own rules, and each row names its file's columns.
 
     Files are decoded and split once; the parsed lines are saved to the checkpoint folder and
     feed the type inference, the report and the typed tables.
@@ -202,7 +203,7 @@ def stage_frames(landing: DataFrame, as_text: bool = False) -> StagingLoad:
     require_checkpoint_dir(landing.sparkSession)
     lines = parsed_lines(landing).checkpoint(eager=True)
     columns = text_columns(lines) if as_text else kind_columns(types_of(lines))
-    tables = {kind: typed_rows(lines, kind, cols) for kind, cols in columns.items()}
+    tables = {kind: typed_rows(lines, kind, cols, as_text) for kind, cols in columns.items()}
     return StagingLoad(report_of(lines), tables)
 
 

@@ -144,14 +144,18 @@ class Warehouse:
             return self.spark.createDataFrame([], contract.schema)
         return conform(self.spark.read.schema(contract.schema).parquet(self.path(table)), contract)
 
-    def validate(self, table: str, df: DataFrame) -> None:
-        """Fail before writing when a key repeats, a not-null column has nulls or a key refers to a missing row (one job)."""
+    def validate(self, table: str, df: DataFrame, nullable: tuple[str, ...] = ()) -> None:
+        """Fail before writing when a key repeats, a not-null column has nulls or a key refers to a missing row (one job).
+
+        Columns named in ``nullable`` may hold nulls all the same.
+        """
         contract = CONTRACTS[table]
         problems = []
         if contract.key:
             problems.append(key_violations(df, [contract.key], [contract.key]))
         if contract.natural_key or contract.not_null:
-            problems.append(key_violations(df, list(contract.natural_key) or [contract.key], list(contract.not_null)))
+            problems.append(key_violations(df, list(contract.natural_key) or [contract.key],
+                                           [c for c in contract.not_null if c not in nullable]))
         for column, parent, key in contract.references:
             problems.append(reference_violations(df, column, self.read(parent), key))
         if problems:
@@ -174,13 +178,13 @@ class Warehouse:
             return
         self._write(table, self.spark.createDataFrame([], CONTRACTS[table].schema))
 
-    def replace(self, table: str, df: DataFrame, validate: bool = True) -> DataFrame:
+    def replace(self, table: str, df: DataFrame, validate: bool = True, nullable: tuple[str, ...] = ()) -> DataFrame:
         """Validate ``df``, empty every table that refers to ``table``, then overwrite it.
 
         In this order, a stop in between leaves no row that refers to a renumbered one.
         """
         if validate:
-            self.validate(table, df)
+            self.validate(table, df, nullable)
         for dep in dependants_of(table):
             if self.exists(dep):
                 self.empty(dep)
@@ -200,6 +204,12 @@ class Warehouse:
         self._known[table] = True
         return self.read(table)
 
+    def save_audit(self) -> DataFrame:
+        """Store the rows written per table in this load as the table ``load_audit`` (table_name, rows); return it."""
+        path = f"{self.root}/load_audit"
+        self.spark.createDataFrame(sorted(self.audit.items()), "table_name string, rows bigint").coalesce(1).write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     def summary(self, tables: list[str] | None = None) -> DataFrame:
         """Rows and key range of each table: (table_name, rows, min_key, max_key)."""
         parts = []
