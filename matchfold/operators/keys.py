@@ -69,26 +69,32 @@ def number_rows(df: DataFrame, order_by: list[str | Column], key: str, start: in
 def running_total(df: DataFrame, order_by: list[str | Column], value: str, out: str,
                   partitions: int | None = None) -> DataFrame:
     """Add ``out``: the sum of ``value`` over every row before this one in the order ``order_by``
-    (an exclusive prefix sum; ties are ordered arbitrarily).
+    (an exclusive prefix sum; ties are ordered arbitrarily)."""
+    return running_totals(df, order_by, {out: value}, partitions)
+
+
+def running_totals(df: DataFrame, order_by: list[str | Column], sums: dict[str, str],
+                   partitions: int | None = None) -> DataFrame:
+    """Several exclusive prefix sums over one order: ``sums`` names the summed column of each new one.
 
     Distributed like :func:`number_rows`: ranges of the order are summed, the range sums turned
     into offsets, and each range adds its own running sum, so no task sees more than one range.
     """
     spark = df.sparkSession
     require_checkpoint_dir(spark)
-    tie, part, offset = "__rt_tie", "__rt_part", "__rt_offset"
+    tie, part = "__rt_tie", "__rt_part"
     order = _order(order_by)
     ranged = (_ranges(df.withColumn(tie, F.monotonically_increasing_id()), [*order, F.col(tie)], partitions)
               .withColumn(part, F.spark_partition_id())
               .checkpoint(eager=True))
-    sums = ranged.groupBy(part).agg(F.sum(value).alias("__rt_sum"))
+    totals = ranged.groupBy(part).agg(*[F.sum(value).alias(f"__rt_sum_{out}") for out, value in sums.items()])
     before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     # One row per range partition, so this window and the broadcast are bounded by ``n``.
-    offsets = sums.select(part, F.coalesce(F.sum("__rt_sum").over(before), F.lit(0)).alias(offset))
+    offsets = totals.select(part, *[F.coalesce(F.sum(f"__rt_sum_{out}").over(before), F.lit(0)).alias(f"__rt_offset_{out}") for out in sums])
     within = Window.partitionBy(part).orderBy(*order, F.col(tie)).rowsBetween(Window.unboundedPreceding, -1)
     return (ranged.join(F.broadcast(offsets), part)
-            .withColumn(out, F.col(offset) + F.coalesce(F.sum(value).over(within), F.lit(0)))
-            .drop(tie, part, offset))
+            .withColumns({out: F.col(f"__rt_offset_{out}") + F.coalesce(F.sum(value).over(within), F.lit(0)) for out, value in sums.items()})
+            .drop(tie, part, *[f"__rt_offset_{out}" for out in sums]))
 
 
 def number_within_groups(df: DataFrame, group_by: list[str], order_by: list[str | Column], key: str) -> DataFrame:
