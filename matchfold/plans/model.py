@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -199,16 +200,16 @@ def stratified_folds(spark: SparkSession, root: str) -> DataFrame:
 
 def roc_auc(scored: DataFrame, group: list[str], score: str, label: str) -> DataFrame:
     """Exact ROC-AUC per group: share of (positive, negative) pairs ordered correctly by
-    ``score``, ties counting one half. Null when a group lacks positives or negatives.
+    ``score``, ties counting one half. Null when a group lacks positives or negatives; rows without a
+    score count as neither, and a group without any score is still listed.
 
     Rows are first counted per (group, distinct score); the running count of lower-scored
     negatives is then a window over distinct scores only.
     """
     s = null_if_nan(F.col(score).cast("double"))
     per_score = (scored.select(*group, s.alias("__s"), F.col(label).cast("int").alias("__y"))
-                 .where(F.col("__s").isNotNull())
-                 .groupBy(*group, "__s").agg(F.count_if(F.col("__y") == 1).alias("__pos"),
-                                             F.count_if(F.col("__y") == 0).alias("__neg")))
+                 .groupBy(*group, "__s").agg(F.count_if(F.col("__s").isNotNull() & (F.col("__y") == 1)).alias("__pos"),
+                                             F.count_if(F.col("__s").isNotNull() & (F.col("__y") == 0)).alias("__neg")))
     # Negatives scored below each distinct score: a distributed prefix sum over (group, score),
     # minus the prefix at the start of the group. A group with very many distinct scores is
     # still spread over many tasks.
@@ -264,6 +265,10 @@ class FeatureMatrix:
         encoded, _ = encode_features(df, self.numeric, self.vocabulary, self.fills)
         return VectorAssembler(inputCols=self.columns, outputCol="features").transform(encoded)
 
+    def release(self) -> None:
+        """Free the cached rows once all models are fitted; encoding new rows still works."""
+        self.train.unpersist()
+
 
 def _partitions_for(df: DataFrame, rows_per_partition: int = 50_000) -> int:
     n = df.count()
@@ -296,14 +301,14 @@ def _fit_all(jobs: list, workers: int = 16) -> list:
         return list(pool.map(lambda job: job(), jobs))
 
 
-def cross_validate(team_features: DataFrame, settings: BoosterSettings = BoosterSettings(),
-                   k: int = FOLDS) -> DataFrame:
-    """Five-fold cross-validated ROC-AUC of one booster per stage label.
+def held_out_scores(team_features: DataFrame, settings: BoosterSettings = BoosterSettings(),
+                    k: int = FOLDS) -> tuple[DataFrame | None, list[str]]:
+    """(target, fold, score, label) of every labelled row, scored by the model fitted on the other folds,
+    and the targets that were skipped.
 
-    A target whose held-out parts are not all two-class is reported as skipped (no fits are
-    spent on it); otherwise the k fits run concurrently and their held-out AUCs are averaged.
+    A target whose held-out parts are not all two-class is skipped (no fits are spent on it); otherwise the
+    k fits run concurrently. Without any other target there are no scores.
     """
-    spark = team_features.sparkSession
     fm = feature_matrix(team_features)
     class_counts = {}
     for t in TARGETS:
@@ -324,14 +329,18 @@ def cross_validate(team_features: DataFrame, settings: BoosterSettings = Booster
         return run
 
     scored = _fit_all([job(t, f) for t in runnable for f in range(k)])
-    summary_rows = [(t, k, None, "skipped") for t in TARGETS if t not in runnable]
-    skipped = spark.createDataFrame(summary_rows, "target string, folds int, mean_auc double, status string")
-    if not scored:
+    return reduce(DataFrame.unionByName, scored) if scored else None, [t for t in TARGETS if t not in runnable]
+
+
+def cross_validate(team_features: DataFrame, settings: BoosterSettings = BoosterSettings(),
+                   k: int = FOLDS) -> DataFrame:
+    """Five-fold cross-validated ROC-AUC of one booster per stage label, the mean of the held-out parts."""
+    scored, left_out = held_out_scores(team_features, settings, k)
+    skipped = team_features.sparkSession.createDataFrame([(t, k, None, "skipped") for t in left_out],
+                                                         "target string, folds int, mean_auc double, status string")
+    if scored is None:
         return skipped
-    union = scored[0]
-    for s in scored[1:]:
-        union = union.unionByName(s)
-    per_fold = roc_auc(union, ["target", "fold"], "score", "label")
+    per_fold = roc_auc(scored, ["target", "fold"], "score", "label")
     ran = summarize_folds(per_fold, k).select("target", F.lit(k).alias("folds"), "mean_auc", "status")
     return ran.unionByName(skipped)
 
@@ -340,17 +349,18 @@ def cross_validate_stage_models(spark: SparkSession, root: str) -> DataFrame:
     return cross_validate(Feeds(spark, root).team_features)
 
 
-def fit_stage_models(team_features: DataFrame, settings: BoosterSettings = BoosterSettings()):
+def fit_stage_models(team_features: DataFrame, settings: BoosterSettings = BoosterSettings(), targets: list[str] = TARGETS):
     """(feature recipe, {target: fitted model}) trained on all labelled rows, fits in parallel."""
     fm = feature_matrix(team_features, with_folds=False)
-    models = _fit_all([lambda t=t: settings.classifier(f"__y_{t}").fit(fm.train) for t in TARGETS])
-    return fm, dict(zip(TARGETS, models))
+    models = _fit_all([lambda t=t: settings.classifier(f"__y_{t}").fit(fm.train) for t in targets])
+    fm.release()
+    return fm, dict(zip(targets, models))
 
 
 def score_rows(rows: DataFrame, fm: FeatureMatrix, models: dict) -> DataFrame:
     """``rows`` with p_<target>: each model's positive-class probability."""
     scored = fm.encode(rows)
-    for t in TARGETS:
+    for t in models:
         m = models[t].copy()
         m.setPredictionCol(f"__pred_{t}").setProbabilityCol(f"__prob_{t}").setRawPredictionCol(f"__raw_{t}")
         scored = m.transform(scored).withColumn(f"p_{t}", vector_to_array(f"__prob_{t}")[1])
@@ -410,9 +420,9 @@ pairs AS (SELECT p.target, p.fold,
                  sum(CASE WHEN p.score > q.score THEN 1.0 WHEN p.score = q.score THEN 0.5 ELSE 0 END) AS u
           FROM s p JOIN s q ON p.target = q.target AND p.fold = q.fold AND p.label = 1 AND q.label = 0
           WHERE p.score IS NOT NULL AND q.score IS NOT NULL GROUP BY p.target, p.fold),
-counts AS (SELECT target, fold, count(*) FILTER (WHERE label = 1) AS positives,
-                  count(*) FILTER (WHERE label = 0) AS negatives
-           FROM s WHERE score IS NOT NULL GROUP BY target, fold),
+counts AS (SELECT target, fold, count(score) FILTER (WHERE label = 1) AS positives,
+                  count(score) FILTER (WHERE label = 0) AS negatives
+           FROM s GROUP BY target, fold),
 fold_auc AS (SELECT c.target, c.fold, c.positives, c.negatives,
                     CASE WHEN c.positives > 0 AND c.negatives > 0 THEN coalesce(p.u, 0) / (c.positives * c.negatives) END AS auc
              FROM counts c LEFT JOIN pairs p ON c.target = p.target AND c.fold = p.fold)"""
