@@ -12,6 +12,9 @@ Two documents are linked when their sets of five-word shingles have a Jaccard si
   list of its own unless the documents consist of little else.
 
 Which shingles are frequent is counted over all documents; it only affects the cost, not the result.
+Texts that have one signature in common often have many. A pair is not made in a list if its members also
+share one of their signatures just before that one, since an earlier list then holds the pair. It is not made
+either if the shingles before that signature, which the members then do not share, leave too few for similar sets.
 Candidates are first compared by small parity sketches that can only rule out pairs that are too
 different, then verified on whole shingle sets. Long candidate lists are not expanded into pairs: all
 members are compared with the first one, linked documents become one component, and only lists that
@@ -39,9 +42,11 @@ from matchfold.sources.feeds import read_table
 SHINGLE_WORDS = 5
 #: A shingle is frequent from this many documents on; the threshold doubles until the list fits in MOST_FREQUENT.
 FREQUENT, MOST_FREQUENT = 16, 1 << 20
+#: Preceding signatures that each entry of a candidate list carries.
+CARRIED = 12
 #: Shingles counted together on a task, and how many documents must share one there for it to be reported.
 COUNTED_TOGETHER, LEAST_TOGETHER = 4 << 20, 2
-REMEMBERED_WORDS, SPLIT_BYTES, BATCH_ROWS = 1 << 20, 4 << 20, 500
+REMEMBERED_WORDS, SPLIT_BYTES, BATCH_ROWS = 1 << 18, 4 << 20, 500
 MULTIPLIER, MIXER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -79,8 +84,9 @@ def shingle_set(text: str | None, hashes: WordHashes) -> np.ndarray:
     return np.unique(mixed * MIXER)
 
 
-def signatures(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Index entries of a document such that any two similar documents share at least one.
+def signatures(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, int]:
+    """Index entries of a document such that any two similar documents share at least one, in an order that is
+    the same for all documents, and the number of its rare shingles.
 
     With n shingles a similar document lacks at most n/4 of them, so among n/4 + 1 one is shared. If
     only frequent ones are shared, then in a prefix of n/2 + 2 frequent shingles those that either
@@ -89,15 +95,15 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     """
     n = len(shingles)
     if n == 1:
-        return shingles
+        return shingles, 1
     at = np.minimum(np.searchsorted(frequent, shingles), max(len(frequent) - 1, 0))
     often = frequent[at] == shingles if len(frequent) else np.zeros(n, bool)
     rare = shingles[~often]
     if len(rare) > n // 4:
-        return rare[:n // 4 + 1]
+        return rare[:n // 4 + 1], len(rare)
     common = shingles[often][:n // 2 + 2]
     pairs = (common[:-1] * MULTIPLIER ^ common[1:]) * MIXER
-    return np.concatenate([rare, pairs])
+    return np.concatenate([rare, pairs]), len(rare)
 
 
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
@@ -170,7 +176,11 @@ def _frequent_shingles(counted: DataFrame) -> np.ndarray:
 
 
 def _candidate_lists(keyed: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Members (signature, key, n, rank) of every signature that different texts share; ranks start at 1."""
+    """Members (signature, key, n, left, rank, before) of every signature that different texts share.
+
+    Ranks start at 1. ``before`` has the text's signatures in this table just before this one. Texts whose
+    first common signature is this one share at most ``left`` shingles: none of the rare ones before it.
+    """
     sent = keyed.sparkSession.sparkContext.broadcast(frequent)
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -178,23 +188,30 @@ def _candidate_lists(keyed: DataFrame, frequent: np.ndarray) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), BATCH_ROWS):
                 part = batch.iloc[at:at + BATCH_ROWS]
-                keys, sizes, found = [], [], []
+                keys, sizes, rare, found = [], [], [], []
                 for key, text in zip(part["key"], part["text"]):
                     if key not in seen:
                         seen.add(key)
                         shingles = shingle_set(text, hashes)
                         keys.append(key)
                         sizes.append(len(shingles))
-                        found.append(signatures(shingles, sent.value))
+                        entries, number = signatures(shingles, sent.value)
+                        found.append(entries)
+                        rare.append(number)
                 times = np.array([len(f) for f in found], np.int64)
+                place = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+                n = np.repeat(np.array(sizes, np.int64), times)
                 yield pd.DataFrame({"signature": np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64),
-                                    "key": np.repeat(np.array(keys, np.int64), times), "n": np.repeat(np.array(sizes, np.int32), times)})
+                                    "key": np.repeat(np.array(keys, np.int64), times), "n": n, "place": place,
+                                    "left": n - np.minimum(place, np.repeat(np.array(rare, np.int64), times))})
 
-    listed = keyed.select("key", "text").mapInPandas(index, "signature bigint, key bigint, n int")
+    listed = keyed.select("key", "text").mapInPandas(index, "signature bigint, key bigint, n int, place int, left int")
     whole = Window.partitionBy("signature")
-    return (listed.select("signature", "key", "n", F.dense_rank().over(whole.orderBy("key")).alias("rank"),
+    return (listed.select("signature", "key", "n", "place", "left", F.dense_rank().over(whole.orderBy("key")).alias("rank"),
                           F.min("key").over(whole).alias("low"), F.max("key").over(whole).alias("high"))
-            .where("low <> high").select("signature", "key", "n", "rank").distinct())
+            .where("low <> high").select("signature", "key", "n", "place", "left", "rank").repartition("key").distinct()
+            .withColumn("before", F.collect_list("signature").over(Window.partitionBy("key").orderBy("place").rowsBetween(-CARRIED, -1)))
+            .drop("place"))
 
 
 @pandas_udf(BooleanType())
@@ -229,12 +246,17 @@ def _shingle_sets(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _open_pairs(lists: DataFrame, first: int, depth: int) -> DataFrame:
-    """Pairs (a, b) of members in different components whose sizes allow them to be similar."""
+    """Pairs (a, b) of members in different components that can be similar by their sizes.
+
+    In the list of their first common signature, two texts share none before it, so pairs that do are left
+    to an earlier list, and there the shingles left to each bound what they have in common.
+    """
     heads = lists.where((F.col("rank") >= first) & (F.col("rank") < first + depth)).select(
-        "signature", F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("rank").alias("head"), F.col("component").alias("other"))
+        "signature", F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("rank").alias("head"), F.col("component").alias("other"),
+        F.col("before").alias("before_a"), F.col("left").alias("left_a"))
     return (heads.join(lists, "signature")
             .where((F.col("rank") > F.col("head")) & (F.col("component") != F.col("other"))
-                   & (4 * F.least("n", "n_a") >= 3 * F.greatest("n", "n_a")))
+                   & (7 * F.least("left", "left_a") >= 3 * (F.col("n") + F.col("n_a"))) & ~F.arrays_overlap("before", "before_a"))
             .select("a", F.col("key").alias("b"), (F.col("n") + F.col("n_a")).alias("sizes")))
 
 
@@ -269,20 +291,20 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
         return saved(_with_both(possible, sets, "shingles").where(_is_similar("of_a", "of_b")).select("a", "b"), f"links-{turn}")
 
     # First each text is only compared with one other; most lists then lie within one component and
-    # need no more. Of the others, ``depth`` members from rank ``first`` on are compared with all after them.
-    lists, links, first, depth, turn = lists.withColumn("component", F.col("key")), None, 1, 1, 0
-    while True:
+    # need no more. Of the others, a few members are compared with all after them, and then, in lists that
+    # still span several components, the rest.
+    lists, links = lists.withColumn("component", F.col("key")), None
+    for turn, (first, depth) in enumerate([(1, 1), (1, 8), (9, 1 << 30)]):
         pairs = _open_pairs(lists, first, depth)
         pairs = pairs.groupBy("b").agg(F.min_by(F.struct("a", "sizes"), "a").alias("first")).select("first.*", "b") if turn == 0 else pairs.distinct()
         found = verified(pairs, turn)
         links = found if links is None else links.unionByName(found)
         components = saved(connected_components(links), f"components-{turn}")
-        if turn > 0:
-            first, depth = first + depth, depth * 8
-        lists = saved(_open_lists(lists.where(F.col("rank") >= first), components), f"lists-{turn}")
+        if turn == 2:
+            break
+        lists = saved(_open_lists(lists.where(F.col("rank") >= (first if turn == 0 else first + depth)), components), f"lists-{turn}")
         if lists.isEmpty():
             break
-        turn += 1
 
     rows = counted.where("n is not null").select("doc_id", "key", "n")
     classes = rows.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("copies"))

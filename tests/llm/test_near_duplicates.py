@@ -68,7 +68,11 @@ def test_similar_sets_share_a_signature():
         a, b = union[kept < 0.88], union[kept > 0.12]
         frequent = union[pick.random(len(union)) < pick.random() * 1.3]
         if similar(a, b):
-            assert set(signatures(a, frequent).tolist()) & set(signatures(b, frequent).tolist())
+            (of_a, rare_a), (of_b, rare_b) = signatures(a, frequent), signatures(b, frequent)
+            first = next(s for s in of_a.tolist() if s in of_b.tolist())
+            # What is left after their first common signature is enough for sets as similar as these.
+            left = min(len(of) - min(entries.tolist().index(first), rare) for of, entries, rare in ((a, of_a, rare_a), (b, of_b, rare_b)))
+            assert 7 * left >= 3 * (len(a) + len(b))
 
 
 def test_many_spellings_of_one_short_text(spark):
