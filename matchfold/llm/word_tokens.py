@@ -16,7 +16,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words remembered by a process, characters of a long text split at once, and the longest word merged in arrays.
-MEMORY_WORDS, SPLIT_CHARS, ARRAY_BYTES = 1_000_000, 1 << 20, 48
+MEMORY_WORDS, SPLIT_CHARS, ARRAY_BYTES = 200_000, 1 << 20, 48
 #: Words in these characters are the same under Unicode composition, and each character has one lower-case form.
 COMMON = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
 #: The tokenizer's own split of such words, and the space put between words.
