@@ -1,7 +1,7 @@
 import random
 from collections import Counter
 
-from matchfold.llm.line_dedup import documents_without_repeats, remove_repeated_chunks
+from matchfold.llm.line_dedup import documents_without_repeats, equal_chunks, remove_repeated_chunks
 
 SCHEMA = "doc_id bigint, text string, removed string"
 PASSAGE = [f"shared line {i}" for i in range(12)]  # made up for the test
@@ -28,10 +28,57 @@ def test_shared_passages_go_and_own_lines_stay(spark):
 def test_short_passages_go_whole(spark):
     # Passages of 2 to 4 lines made up for the test; some documents hold only a part, and blank lines differ.
     rows = [(0, "a0\np1\np2\np3\np4\nb0"), (1, "a1\np1\np2\np3\nb1"), (2, "a2\np2\n\np3\n\nb2"), (3, "p3 \np4"), (4, "a4\n\np1\n\nb4"), (5, "\np1\nb5"), (6, "\np1\nb6")]
-    got = remove_repeated_chunks(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    got = remove_repeated_chunks(spark.createDataFrame(rows, "doc_id bigint, text string"), least_characters=4).collect()
     assert sorted(map(tuple, got)) == [(0, rows[0][1], 0), (1, "a1\nb1", 3), (2, "a2\nb2", 4), (3, "", 2), (4, rows[4][1], 0), (5, rows[5][1], 0), (6, rows[6][1], 0)]
 
 
+def test_closing_brackets_stay(spark):
+    # Two functions made up for the test that share their last lines only.
+    rows = [(i, f"void {name}() {{\n  if ({name}) {{\n    go({i});\n  }}\n}}") for i, name in enumerate(["open", "shut"])]
+    got = remove_repeated_chunks(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(tuple, got)) == [(*row, 0) for row in rows]
+
+
+def brute_force(texts, least):
+    """Lines that stay: every two neighbouring lines are looked for in all earlier texts."""
+    kept = []
+    for i, lines in enumerate(texts):
+        earlier = {pair for other in texts[:i] for pair in zip(other, other[1:])}
+        repeated = [pair in earlier for pair in zip(lines, lines[1:])]
+        gone, at = set(), 0
+        while at < len(repeated):
+            end = at
+            while end < len(repeated) and repeated[end]:
+                end += 1
+            if end > at and sum(map(len, lines[at:end + 1])) >= least:
+                gone |= set(range(at, end + 1))
+            at = end + 1
+        kept.append([line for at, line in enumerate(lines) if at not in gone])
+    return kept
+
+
+def test_equals_brute_force(spark):
+    pick = random.Random(7)
+    book = [f"line {i} " + "x" * pick.randrange(20) for i in range(400)]
+    texts = []
+    for i in range(60):
+        lines = []
+        for _ in range(pick.randrange(1, 6)):
+            at = pick.randrange(len(book))
+            lines += book[at:at + pick.choice([1, 2, 3, 8, 150])] + [f"own {i} {pick.random()}"] * pick.randrange(2)
+        texts.append(lines)
+    rows = [(i, "\n".join(lines)) for i, lines in enumerate(texts)]
+    got = remove_repeated_chunks(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(5), least_characters=60).collect()
+    assert {r.doc_id: r.text for r in got} == {i: "\n".join(lines) for i, lines in enumerate(brute_force(texts, 60))}
+
+
+def test_only_equal_bytes_count(spark):
+    # Chunks with one hash and different texts, made up for the test.
+    rows = [(1, 0, 1, 1, 0, "a\nb"), (2, 3, 4, 1, 0, "a\nb"), (3, 0, 1, 1, 0, "a\nc"), (4, 5, 6, 4, 5, "d\ne"), (5, 0, 1, 4, 5, "d\ne")]
+    chunks = spark.createDataFrame(rows, "row bigint, start int, end int, source bigint, source_start int, content string")
+    assert sorted(r.row for r in equal_chunks(chunks).collect()) == [2, 5]
+
+
 def test_odd_rows(spark):
     long = " ".join(["word"] * 60)
     rows = [(None, f"a\n{long}\nb", None), (5, f"{long}\nc", None), (5, f"{long}\nc", None), (3, None, None), (2, "", None), (1, "", "x"),
