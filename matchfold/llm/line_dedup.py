@@ -80,32 +80,32 @@ def repeated_chunks(repeats: DataFrame, least_characters: int) -> DataFrame:
             .drop("chunk"))
 
 
-def with_contents(chunks: DataFrame, stored: DataFrame) -> DataFrame:
-    """The chunks and their first occurrences (those with row = source), each with its text."""
-    lines = F.col("end") - F.col("start")
-    originals = chunks.select(F.col("source").alias("row"), F.col("source_start").alias("start"), (F.col("source_start") + lines).alias("end"),
-                              "source", "source_start").distinct()
-    parts = chunks.unionByName(originals).groupBy("row").agg(F.collect_list(F.struct("start", "end", "source", "source_start")).alias("parts"))
+def parts_by_row(chunks: DataFrame) -> DataFrame:
+    """All chunks of a row and all first occurrences in it (those with source = row) in one list."""
+    originals = chunks.select(F.col("source").alias("row"), F.col("source_start").alias("start"),
+                              (F.col("source_start") + F.col("end") - F.col("start")).alias("end"), "source", "source_start").distinct()
+    return chunks.unionByName(originals).groupBy("row").agg(F.collect_list(F.struct("start", "end", "source", "source_start")).alias("parts"))
 
+
+def contents_of(texts: DataFrame) -> DataFrame:
+    """One row per chunk and first occurrence, with its text."""
     def text(part: Column) -> Column:
         return F.array_join(F.transform(F.slice("lines", part["start"] + 1, part["end"] - part["start"] + 1), _trimmed), "\n")
 
-    return (parts.join(stored.select("row", "lines"), "row")
+    return (texts.where(F.col("parts").isNotNull())
             .select("row", F.explode(F.transform("parts", lambda part: F.struct(part.alias("part"), text(part).alias("content")))).alias("found"))
-            .select("row", "found.part.*", "found.content"))
+            .select("row", "found.part.*", "found.content", (F.col("found.part.end") - F.col("found.part.start")).alias("more")))
 
 
-def equal_chunks(contents: DataFrame) -> DataFrame:
-    """The chunks whose text equals that of their first occurrence byte for byte."""
-    chunks, place = contents.where("row <> source"), ["source", "source_start", "lines"]
-    differing = (contents.groupBy("source", "source_start", (F.col("end") - F.col("start")).alias("lines"))
-                 .agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low <> high").select(*place))
+def unequal_chunks(contents: DataFrame) -> DataFrame | None:
+    """Chunks (row, start, end) whose text is not byte for byte that of their first occurrence; None if there are none."""
+    place = ["source", "source_start", "more"]
+    differing = (contents.groupBy(*place).agg(F.min("content").alias("low"), F.max("content").alias("high"))
+                 .where("low <> high").select(*place))
     if differing.isEmpty():
-        return chunks
-    chunks = chunks.withColumn("lines", F.col("end") - F.col("start"))
-    originals = contents.where("row = source").withColumn("lines", F.col("end") - F.col("start"))
-    return (chunks.join(differing, place, "left_anti")
-            .unionByName(chunks.join(differing, place, "left_semi").join(originals, [*place, "content"], "left_semi")))
+        return None
+    return (contents.where("row <> source").join(differing, place, "left_semi")
+            .join(contents.where("row = source"), [*place, "content"], "left_anti").select("row", "start", "end"))
 
 
 def remove_repeated_chunks(documents: DataFrame, least_characters: int = LEAST_CHARACTERS) -> DataFrame:
@@ -132,17 +132,20 @@ def remove_repeated_chunks(documents: DataFrame, least_characters: int = LEAST_C
                    .where("several").select("digest", F.col("first.row").alias("source"), F.col("first.start").alias("source_start")), "firsts")
     repeats = found.drop("doc_id").join(firsts, "digest").where(F.col("row") != F.col("source"))
     chunks = saved(repeated_chunks(repeats, least_characters), "chunks")
-    contents = saved(with_contents(chunks, stored), "contents")
-    removed = saved(equal_chunks(contents).groupBy("row")
-                    .agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("start", "end")))).alias("removed")), "removed")
+    # Chunks grow with the texts, so the plan is the same at every size: one shuffle of the texts, no broadcast.
+    texts = saved(stored.drop("marks").join(parts_by_row(chunks).hint("merge"), "row", "left"), "texts")
+    repeated, unequal = F.filter("parts", lambda part: part["source"] != F.col("row")), unequal_chunks(contents_of(texts))
+    if unequal is not None:
+        texts = texts.join(unequal.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("unequal")), "row", "left")
+        repeated = F.filter(repeated, lambda part: ~F.coalesce(F.array_contains("unequal", F.struct(part["start"], part["end"])), F.lit(False)))
+    texts = texts.withColumn("removed", F.array_distinct(F.flatten(F.transform(repeated, lambda part: F.sequence(part["start"], part["end"])))))
 
     left = F.transform(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed"), lambda at: F.get("lines", at))
     text = F.when(F.col("removed").isNull(), F.array_join("lines", "\n")).otherwise(F.array_join(left, "\n"))
     # Each removed line takes the blank lines after it along.
     n_lines = F.aggregate("removed", F.lit(0), lambda n, at: n + F.size(F.split(F.get("lines", at), "\n")))
-    return (stored.drop("marks").join(removed, "row", "left")
-            .select(*[F.col("document")[c].alias(c) if c != "text" else text.alias("text") for c in documents.columns if c != "removed_lines"],
-                    F.coalesce(n_lines, F.lit(0)).cast("bigint").alias("removed_lines")))
+    return (texts.select(*[F.col("document")[c].alias(c) if c != "text" else text.alias("text") for c in documents.columns if c != "removed_lines"],
+                         F.coalesce(n_lines, F.lit(0)).cast("bigint").alias("removed_lines")))
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

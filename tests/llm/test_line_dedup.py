@@ -1,7 +1,10 @@
 import random
 from collections import Counter
 
-from matchfold.llm.line_dedup import documents_without_repeats, equal_chunks, remove_repeated_chunks
+from pyspark.sql import functions as F
+
+from matchfold.llm import line_dedup
+from matchfold.llm.line_dedup import documents_without_repeats, remove_repeated_chunks, unequal_chunks
 
 SCHEMA = "doc_id bigint, text string, removed string"
 PASSAGE = [f"shared line {i}" for i in range(12)]  # made up for the test
@@ -74,9 +77,18 @@ def test_equals_brute_force(spark):
 
 def test_only_equal_bytes_count(spark):
     # Chunks with one hash and different texts, made up for the test.
-    rows = [(1, 0, 1, 1, 0, "a\nb"), (2, 3, 4, 1, 0, "a\nb"), (3, 0, 1, 1, 0, "a\nc"), (4, 5, 6, 4, 5, "d\ne"), (5, 0, 1, 4, 5, "d\ne")]
-    chunks = spark.createDataFrame(rows, "row bigint, start int, end int, source bigint, source_start int, content string")
-    assert sorted(r.row for r in equal_chunks(chunks).collect()) == [2, 5]
+    rows = [(1, 0, 1, 1, 0, 1, "a\nb"), (2, 3, 4, 1, 0, 1, "a\nb"), (3, 0, 1, 1, 0, 1, "a\nc"), (4, 5, 6, 4, 5, 1, "d\ne"), (5, 0, 1, 4, 5, 1, "d\ne")]
+    chunks = spark.createDataFrame(rows, "row bigint, start int, end int, source bigint, source_start int, more int, content string")
+    assert [tuple(r) for r in unequal_chunks(chunks).collect()] == [(3, 0, 1)]
+    assert unequal_chunks(chunks.where("row <> 3")) is None
+
+
+def test_unequal_chunks_stay(spark, monkeypatch):
+    # A digest made up for the test that takes all lines of one length for equal.
+    monkeypatch.setattr(line_dedup, "_digest", lambda value: F.encode(F.length(value).cast("string"), "utf-8"))
+    rows = [(0, "aaa\nbbbb"), (1, "ccc\ndddd"), (2, "aaa\nbbbb")]
+    got = remove_repeated_chunks(spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1), least_characters=4).collect()
+    assert sorted(map(tuple, got)) == [(0, rows[0][1], 0), (1, rows[1][1], 0), (2, "", 2)]
 
 
 def test_odd_rows(spark):
