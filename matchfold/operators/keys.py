@@ -36,7 +36,8 @@ def _ranges(df: DataFrame, order: list[Column], partitions: int | None) -> DataF
 def number_rows(df: DataFrame, order_by: list[str | Column], key: str, start: int | Column = 1,
                 partitions: int | None = None) -> DataFrame:
     """Add ``key``: consecutive integers from ``start`` following the order ``order_by``
-    (ascending, nulls first, strings by code point).
+    (ascending, nulls first, strings by code point). Without an order the rows are numbered where they
+    are, which needs no shuffle and no sort.
 
     No single task sees all rows: the frame is range-partitioned on the order, each range is
     sorted, the ranges are saved to the checkpoint folder (so the split is fixed even if a task
@@ -50,11 +51,11 @@ def number_rows(df: DataFrame, order_by: list[str | Column], key: str, start: in
     require_checkpoint_dir(spark)
     tie, part, pos, offset = "__nr_tie", "__nr_part", "__nr_pos", "__nr_offset"
     order = _order(order_by)
-    ranged = (_ranges(df.withColumn(tie, F.monotonically_increasing_id()), [*order, F.col(tie)], partitions)
-              .sortWithinPartitions(*order, F.col(tie))
-              .withColumn(part, F.spark_partition_id())
+    if order:
+        df = (_ranges(df.withColumn(tie, F.monotonically_increasing_id()), [*order, F.col(tie)], partitions)
+              .sortWithinPartitions(*order, F.col(tie)).drop(tie))
+    ranged = (df.withColumn(part, F.spark_partition_id())
               .withColumn(pos, F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _RECORD_BITS) - 1)))
-              .drop(tie)
               .checkpoint(eager=True))
     sizes = ranged.groupBy(part).agg(F.count(F.lit(1)).alias("__nr_size"))
     before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)

@@ -9,6 +9,7 @@ thread pool, so the cluster works on several trees at a time.
 
 from __future__ import annotations
 
+import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -27,8 +28,6 @@ TARGETS = ["winner", "finalist", "semi_finalist", "quarter_finalist"]
 ID_COLUMNS = ["competition", "version", "team"]
 CATEGORY_COLUMN = "continent"
 CATEGORY_PREFIX = "cont_"
-# One-hot encoding needs its vocabulary as columns; refuse an unbounded one.
-MAX_CATEGORIES = 10_000
 FOLDS = 5
 
 
@@ -51,14 +50,9 @@ class BoosterSettings:
 def category_values(df: DataFrame, column: str = CATEGORY_COLUMN) -> list[str]:
     """Distinct non-null values of a category column, in code-point order.
 
-    The vocabulary becomes feature columns, so only the distinct values reach the driver; more
-    than MAX_CATEGORIES of them is refused rather than truncated.
+    The vocabulary becomes feature columns, so the distinct values, and only they, reach the driver.
     """
-    values = (df.where(F.col(column).isNotNull()).select(column).distinct()
-              .limit(MAX_CATEGORIES + 1).collect())
-    if len(values) > MAX_CATEGORIES:
-        raise ValueError(f"{column} has more than {MAX_CATEGORIES} distinct values")
-    return sorted(r[0] for r in values)
+    return sorted(r[0] for r in df.where(F.col(column).isNotNull()).select(column).distinct().collect())
 
 
 def indicator(column: str, value: str) -> Column:
@@ -74,10 +68,9 @@ def one_hot(df: DataFrame, vocabulary: list[str], column: str = CATEGORY_COLUMN,
 
 def category_flags(df: DataFrame, vocabulary: list[str], column: str = CATEGORY_COLUMN) -> Column:
     """A map from every vocabulary value to the row's 0/1 indicator (empty map for no values)."""
-    if not vocabulary:
-        return F.create_map().cast("map<string,int>")
-    return F.map_from_arrays(F.array(*[F.lit(v) for v in vocabulary]),
-                             F.array(*[indicator(column, v) for v in vocabulary]))
+    # One constant array instead of an expression per value keeps the plan short for any vocabulary.
+    values = F.from_json(F.lit(json.dumps(vocabulary)), "array<string>")
+    return F.map_from_arrays(values, F.transform(values, lambda v: F.coalesce((F.col(column) == v).cast("int"), F.lit(0))))
 
 
 def continent_indicators(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ the same results in plain SQL over the feed tables; the test suite compares the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchfold.functions.expressions import lenient_number, strict_iso_date
@@ -16,6 +16,7 @@ from matchfold.operators.names import audit_aliases, canonicalize, prepare_alias
 from matchfold.plans.warehouse import (ALIAS_CTE, COUNTRY_NAMES_CTE, PLAYER_CTE, country_rows, dim_country,
                                        dim_player)
 from matchfold.operators.keys import number_rows
+from matchfold.session import scratch_path
 from matchfold.sources.feeds import Feeds
 
 # -- names ---------------------------------------------------------------------------------
@@ -59,30 +60,38 @@ FROM raw r LEFT JOIN alias a ON r.raw_name = a.raw_name
 """
 
 
-NON_ASCII = r"[^\x00-\x7F]"
+#: A letter outside ASCII; dashes, quotes and other signs are none.
+ACCENTED = r"[^\x00-\x7F\P{L}]"
 
 
-def damaged_name_patterns(aliases: DataFrame) -> DataFrame:
-    """(pattern, value, chars) for each canonical name holding a non-ASCII letter: the name with
-    each such letter replaced by the LIKE one-character wildcard."""
-    return (aliases.select(F.col("canonical_name").alias("value"))
-            .where(F.col("value").isNotNull() & F.col("value").rlike(NON_ASCII)).distinct()
-            .select(F.regexp_replace("value", NON_ASCII, "_").alias("pattern"), "value",
-                    F.length("value").alias("chars")))
+def accented_positions(name: Column) -> Column:
+    """Positions of the letters outside ASCII."""
+    letters = F.split(name, "")
+    return F.filter(F.sequence(F.lit(0), F.length(name) - 1), lambda at: F.get(letters, at).rlike(ACCENTED))
+
+
+def without_positions(name: Column, positions: Column) -> Column:
+    """The name without the characters at some positions."""
+    return F.array_join(F.transform(F.split(name, ""), lambda letter, at: F.when(F.array_contains(positions, at), "").otherwise(letter)), "")
 
 
 def repair_names(df: DataFrame, column: str, aliases: DataFrame, out: str) -> DataFrame:
-    """Add ``out``: ``column`` repaired to the first (by code point) canonical name whose pattern
-    matches it whole, case-sensitively; unchanged when none matches; null stays null.
+    """Add ``out``: ``column`` repaired to the first (by code point) canonical name that equals it but for
+    the name's letters outside ASCII, each of which may be any character; unchanged when there is none;
+    null stays null.
 
-    Candidates are paired by character length (an equi-join), then tested with LIKE, so no
-    row is compared with patterns of another length. Repairs are decided once per distinct
-    spelling and joined back.
+    Names share few sets of accented positions. Each spelling is looked up once per set of its length, by
+    the characters that remain, so spellings never meet names that differ elsewhere. Repairs are decided
+    once per distinct spelling and joined back.
     """
-    patterns = damaged_name_patterns(aliases)
-    spellings = df.select(F.col(column).alias("__spelling")).where(F.col("__spelling").isNotNull()).distinct()
-    matches = (spellings.join(patterns, F.length("__spelling") == F.col("chars"))
-               .where(F.like(F.col("__spelling"), F.col("pattern")))
+    names = (aliases.select(F.col("canonical_name").alias("value")).where(F.col("value").rlike(ACCENTED)).distinct()
+             .withColumn("chars", F.length("value")).withColumn("positions", accented_positions(F.col("value")))
+             .withColumn("rest", without_positions(F.col("value"), F.col("positions"))))
+    spellings = (df.select(F.col(column).alias("__spelling")).where(F.col("__spelling").isNotNull()).distinct()
+                 .withColumn("chars", F.length("__spelling")))
+    matches = (spellings.join(names.select("chars", "positions").distinct(), "chars")
+               .withColumn("rest", without_positions(F.col("__spelling"), F.col("positions")))
+               .join(names, ["chars", "positions", "rest"])
                .groupBy("__spelling").agg(F.min("value").alias("__repaired")))
     joined = df.join(matches, df[column] == matches["__spelling"], "left")
     return joined.withColumn(out, F.coalesce("__repaired", column)).drop("__spelling", "__repaired")
@@ -97,12 +106,13 @@ def repaired_feature_names(spark: SparkSession, root: str) -> DataFrame:
 
 REPAIR_DAMAGED_NAMES_SQL = r"""
 WITH pairs AS (
-  SELECT DISTINCT canonical_name AS value, regexp_replace(canonical_name, '[^\x00-\x7F]', '_', 'g') AS pattern
-  FROM team_aliases WHERE canonical_name IS NOT NULL AND regexp_matches(canonical_name, '[^\x00-\x7F]')),
+  SELECT DISTINCT canonical_name AS value,
+         regexp_replace(regexp_replace(canonical_name, '([\\%_])', '\\\1', 'g'), '[^\x00-\x7F\PL]', '_', 'g') AS pattern
+  FROM team_aliases WHERE regexp_matches(canonical_name, '[^\x00-\x7F\PL]')),
 fix AS (
   SELECT t.team, min(p.value) AS value
   FROM (SELECT DISTINCT team FROM team_features WHERE team IS NOT NULL) t
-  JOIN pairs p ON length(t.team) = length(p.value) AND t.team LIKE p.pattern GROUP BY t.team)
+  JOIN pairs p ON length(t.team) = length(p.value) AND t.team LIKE p.pattern ESCAPE '\' GROUP BY t.team)
 SELECT f.version, f.competition, f.team AS team_before, coalesce(x.value, f.team) AS team
 FROM team_features f LEFT JOIN fix x ON f.team = x.team
 """
@@ -491,8 +501,10 @@ def invalid_matches(match_results: DataFrame, editions: DataFrame, entrants: Dat
 
 
 def quarantine_invalid_matches(spark: SparkSession, root: str) -> DataFrame:
-    f = Feeds(spark, root)
-    return invalid_matches(f.match_results, f.editions, f.entrants, f.team_features, f.team_aliases)
+    """Write the failing result rows to a quarantine table, with their reasons; return it as stored."""
+    f, path = Feeds(spark, root), scratch_path(spark, "quarantine")
+    invalid_matches(f.match_results, f.editions, f.entrants, f.team_features, f.team_aliases).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 QUARANTINE_INVALID_MATCHES_SQL = f"""

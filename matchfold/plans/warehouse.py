@@ -145,10 +145,6 @@ def dim_player(player_stats: DataFrame, aliases: DataFrame, dim_country_df: Data
 
 # -- facts -------------------------------------------------------------------------------
 
-MATCH_ORDER = ["edition_id", "home_country_id", "away_country_id", "home_score", "away_score",
-               "stage", "venue", "match_date", "notes"]
-
-
 def split_match_dates(match_results: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(loadable rows with match_date, quarantined rows with reason 'bad_date').
 
@@ -180,7 +176,7 @@ def fact_matches(match_results: DataFrame, aliases: DataFrame, dim_country_df: D
                  dim_edition_df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(fact_matches, quarantine): every result row with a null or valid date, keyed."""
     rows, quarantine = match_fact_rows(match_results, aliases, dim_country_df, dim_edition_df)
-    numbered = number_rows(rows, MATCH_ORDER, "match_id")
+    numbered = number_rows(rows, [], "match_id")
     return conform(numbered, CONTRACTS["fact_matches"]), quarantine
 
 
@@ -201,8 +197,7 @@ def fact_player_stats(player_stats: DataFrame, aliases: DataFrame, dim_country_d
         "player_id", "edition_id", F.col("goals").cast("int").alias("goals"),
         F.col("assists").cast("int").alias("assists"), F.col("pens_made").cast("int").alias("penalties"),
         F.col("games").cast("int").alias("matches_played"), _date(load_date).alias("stat_date"))
-    numbered = number_rows(rows, ["player_id", "edition_id", "goals", "assists", "penalties",
-                                  "matches_played", "stat_date"], "stat_id")
+    numbered = number_rows(rows, [], "stat_id")
     return conform(numbered, CONTRACTS["fact_player_stats"])
 
 
@@ -222,9 +217,7 @@ def fact_team_stats(squad_stats: DataFrame, aliases: DataFrame, dim_country_df:
         F.col("cards_yellow").cast("int").alias("yellow_cards"), F.col("cards_red").cast("int").alias("red_cards"),
         F.col("avg_age").cast("decimal(4,1)").alias("squad_age_avg"),
         F.lit(None).cast("decimal(12,2)").alias("market_value"), _date(load_date).alias("stat_date"))
-    numbered = number_rows(rows, ["country_id", "edition_id", "goals_for", "goals_against", "shots",
-                                  "possession_pct", "yellow_cards", "red_cards", "squad_age_avg",
-                                  "stat_date"], "team_stat_id")
+    numbered = number_rows(rows, [], "team_stat_id")
     return conform(numbered, CONTRACTS["fact_team_stats"])
 
 
@@ -261,7 +254,7 @@ class WarehouseBuild:
                                         self.feeds.team_aliases, w.read("dim_country"),
                                         w.read("dim_tournament_edition"))
         quarantine.write.mode("overwrite").parquet(self.quarantine_path("matches"))
-        return w.replace("fact_matches", fact)
+        return w.replace("fact_matches", fact, numbered=True)
 
     def append_matches(self, batch: DataFrame) -> DataFrame:
         """Append a batch of results: keys continue after the current maximum, old rows stay."""
@@ -269,19 +262,19 @@ class WarehouseBuild:
         rows, quarantine = match_fact_rows(batch, self.feeds.team_aliases, w.read("dim_country"),
                                            w.read("dim_tournament_edition"))
         quarantine.write.mode("append").parquet(self.quarantine_path("matches"))
-        return w.append("fact_matches", rows, MATCH_ORDER)
+        return w.append("fact_matches", rows)
 
     def build_fact_player_stats(self) -> DataFrame:
         w = self.warehouse
         return w.replace("fact_player_stats", fact_player_stats(
             self.feeds.player_stats, self.feeds.team_aliases, w.read("dim_country"), w.read("dim_player"),
-            w.read("dim_tournament_edition"), self.load_date))
+            w.read("dim_tournament_edition"), self.load_date), numbered=True)
 
     def build_fact_team_stats(self) -> DataFrame:
         w = self.warehouse
         return w.replace("fact_team_stats", fact_team_stats(
             self.feeds.squad_stats, self.feeds.team_aliases, w.read("dim_country"),
-            w.read("dim_tournament_edition"), self.load_date))
+            w.read("dim_tournament_edition"), self.load_date), numbered=True)
 
     def build_all(self) -> None:
         """Dimensions, then facts. Each replacement empties the tables that refer to it."""
@@ -342,19 +335,6 @@ def team_stat_facts(spark: SparkSession, root: str) -> DataFrame:
     return b.build_fact_team_stats()
 
 
-def cascade_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Load the whole warehouse, then rebuild the country dimension alone.
-
-    Every table that refers to countries (players, facts and all predictions, and player
-    statistics through players) ends up empty, and country keys restart at one. Returns rows and
-    key range of every warehouse table.
-    """
-    b = _build(spark, root)
-    b.build_all()
-    b.build_dim_country()
-    return b.warehouse.summary()
-
-
 # -- reference SQL -------------------------------------------------------------------------
 # The same tables stated in plain SQL over the feed tables (used by the test suite).
 
@@ -436,7 +416,7 @@ fact_rows AS (
   LEFT JOIN dim_country h ON coalesce(a1.canonical_name, g.team1) = h.country_name
   LEFT JOIN dim_country w ON coalesce(a2.canonical_name, g.team2) = w.country_name
   LEFT JOIN dim_edition e ON g.competition = e.competition AND g.year = e.year)
-SELECT row_number() OVER (ORDER BY {", ".join(c + " NULLS FIRST" for c in MATCH_ORDER)}) AS match_id, *
+SELECT row_number() OVER () AS match_id, *
 FROM fact_rows"""
 
 FACT_TEAM_STATS_SQL = f"""WITH {COUNTRY_NAMES_CTE}, {EDITION_CTE},
@@ -449,9 +429,7 @@ fact_rows AS (
   FROM squad_stats s LEFT JOIN alias a ON s.team_country = a.raw_name
   LEFT JOIN dim_country d ON coalesce(a.canonical_name, s.team_country) = d.country_name
   LEFT JOIN dim_edition e ON s.competition = e.competition AND s.year = e.year)
-SELECT row_number() OVER (ORDER BY country_id NULLS FIRST, edition_id NULLS FIRST, goals_for NULLS FIRST,
-         goals_against NULLS FIRST, shots NULLS FIRST, possession_pct NULLS FIRST, yellow_cards NULLS FIRST,
-         red_cards NULLS FIRST, squad_age_avg NULLS FIRST, stat_date NULLS FIRST) AS team_stat_id, *
+SELECT row_number() OVER () AS team_stat_id, *
 FROM fact_rows"""
 
 FACT_PLAYER_STATS_SQL = f"""WITH {COUNTRY_NAMES_CTE}, {EDITION_CTE}, {PLAYER_CTE}, {LATEST_SNAPSHOTS_CTE},
@@ -463,6 +441,5 @@ fact_rows AS (
   LEFT JOIN dim_country d ON coalesce(a.canonical_name, s.team_country) = d.country_name
   LEFT JOIN dim_player p ON s.player = p.player_name AND d.country_id = p.country_id
   LEFT JOIN dim_edition e ON s.competition = e.competition AND s.year = e.year)
-SELECT row_number() OVER (ORDER BY player_id NULLS FIRST, edition_id NULLS FIRST, goals NULLS FIRST,
-         assists NULLS FIRST, penalties NULLS FIRST, matches_played NULLS FIRST, stat_date NULLS FIRST) AS stat_id, *
+SELECT row_number() OVER () AS stat_id, *
 FROM fact_rows"""

@@ -144,14 +144,14 @@ class Warehouse:
             return self.spark.createDataFrame([], contract.schema)
         return conform(self.spark.read.schema(contract.schema).parquet(self.path(table)), contract)
 
-    def validate(self, table: str, df: DataFrame, nullable: tuple[str, ...] = ()) -> None:
+    def validate(self, table: str, df: DataFrame, nullable: tuple[str, ...] = (), numbered: bool = False) -> None:
         """Fail before writing when a key repeats, a not-null column has nulls or a key refers to a missing row (one job).
 
-        Columns named in ``nullable`` may hold nulls all the same.
+        Columns named in ``nullable`` may hold nulls all the same. Keys that were just ``numbered`` are unique as they are.
         """
         contract = CONTRACTS[table]
         problems = []
-        if contract.key:
+        if contract.key and not numbered:
             problems.append(key_violations(df, [contract.key], [contract.key]))
         if contract.natural_key or contract.not_null:
             problems.append(key_violations(df, list(contract.natural_key) or [contract.key],
@@ -178,28 +178,28 @@ class Warehouse:
             return
         self._write(table, self.spark.createDataFrame([], CONTRACTS[table].schema))
 
-    def replace(self, table: str, df: DataFrame, validate: bool = True, nullable: tuple[str, ...] = ()) -> DataFrame:
+    def replace(self, table: str, df: DataFrame, validate: bool = True, nullable: tuple[str, ...] = (), numbered: bool = False) -> DataFrame:
         """Validate ``df``, empty every table that refers to ``table``, then overwrite it.
 
         In this order, a stop in between leaves no row that refers to a renumbered one.
         """
         if validate:
-            self.validate(table, df, nullable)
+            self.validate(table, df, nullable, numbered)
         for dep in dependants_of(table):
             if self.exists(dep):
                 self.empty(dep)
         self._write(table, df)
         return self.read(table)
 
-    def append(self, table: str, df: DataFrame, order_by: list[str]) -> DataFrame:
-        """Append ``df`` by column name; its keys continue after the table's current maximum.
+    def append(self, table: str, df: DataFrame, order_by: list[str] | None = None) -> DataFrame:
+        """Append ``df`` by column name; its keys continue after the table's current maximum, in the order given, if any.
 
         Existing rows are not rewritten.
         """
         contract = CONTRACTS[table]
         current_max = self.read(table).agg(F.max(contract.key)).first()[0] or 0
-        numbered = number_rows(df, order_by, contract.key, start=current_max + 1)
-        self.validate(table, numbered)
+        numbered = number_rows(df, order_by or [], contract.key, start=current_max + 1)
+        self.validate(table, numbered, numbered=True)
         conform(numbered, contract).write.mode("append").parquet(self.path(table))
         self._known[table] = True
         return self.read(table)

@@ -104,3 +104,10 @@ def test_one_hot_columns_keep_every_value(spark):
     for r in out:
         flags = [r[f"cont_{v}"] for v in vocab]
         assert sum(flags) == (0 if r.continent is None else 1)
+
+
+def test_any_number_of_categories(spark):
+    df = spark.range(10_001).selectExpr("concat('c', id) AS continent")
+    vocabulary = category_values(df)
+    flags = df.where("continent = 'c7'").select(category_flags(df, vocabulary).alias("flags")).first().flags
+    assert len(flags) == 10_001 and [k for k, v in flags.items() if v] == ["c7"]

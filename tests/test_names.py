@@ -53,6 +53,14 @@ def test_repair_damaged_names(spark):
         ("Mar?s", "Marøs"), ("Marøs", "Marøs"), ("Urlu", "Urlu"), (None, None), ("Jotorm?rr", "Jotorm?rr")], key=repr)
 
 
+def test_only_letters_are_repaired(spark):
+    # Made-up names with a dash outside ASCII and with signs that are wildcards in patterns.
+    known = aliases(spark, [("x", "Lár–Upo"), ("x", "Te_mé"), ("x", "100%ö"), ("x", "A–B"), ("x", "B\\\\é"), ("x", "")])
+    names = ["L?r–Upo", "L?r-Upo", "Te_m?", "Texm?", "100%?", "1000?", "A-B", "B\\\\?", ""]
+    out = repair_names(spark.createDataFrame([(n,) for n in names], "team string"), "team", known, "fixed")
+    assert {r.team: r.fixed for r in out.collect()} == dict(zip(names, ["Lár–Upo", "L?r-Upo", "Te_mé", "Texm?", "100%ö", "1000?", "A-B", "B\\\\é", ""]))
+
+
 def test_alias_table_from_literals_is_checked(spark):
     import pytest
     from matchfold.operators.keys import ContractViolation

@@ -60,8 +60,16 @@ def test_report_matches_sql(spark, scale, job, sql):
     assert_same(job(spark, root), duck(root), sql)
 
 
+#: Ids of facts are unique numbers in any order.
+FACT_IDS = {"match_id", "stat_id", "team_stat_id"}
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", WAREHOUSE, ids=[c[0].__name__ for c in WAREHOUSE])
 def test_warehouse_table_matches_sql(spark, scale, job, sql):
     root = data_dir(scale)
-    assert_same(job(spark, root), duck(root), sql)
+    found = job(spark, root)
+    ids = [c for c in found.columns if c in FACT_IDS]
+    assert_same(found.drop(*ids), duck(root), sql)
+    for column in ids:
+        assert sorted(r[0] for r in found.select(column).collect()) == list(range(1, found.count() + 1))
