@@ -29,7 +29,7 @@ BUCKETS, EXAMPLES, CENTROIDS = 4096, 500, 4
 LEAST_LETTERS, REJECT_SHARE = 200, 0.5
 UNDETERMINED = "und"
 SLICE_CHARS, SLICE_TEXTS = 1 << 20, 64
-LETTERS = np.array([chr(i).isalpha() for i in range(0x20000)])
+LETTERS = np.array([chr(i).isalpha() for i in range(0x110000)])
 
 
 def count_sequences(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -44,7 +44,7 @@ def count_sequences(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     def flush() -> None:
         lengths = np.array([len(part) for _, part in group])
         chars = np.frombuffer("".join(part for _, part in group).encode("utf-32-le"), np.uint32)
-        letter = LETTERS[np.minimum(chars, len(LETTERS) - 1)]
+        letter = LETTERS[chars]
         chars = chars * letter
         # Every part begins with two characters of the text before it; sequences that end there go to a spare row.
         row = np.repeat(np.arange(len(group)), lengths)

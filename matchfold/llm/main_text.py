@@ -5,7 +5,8 @@ links. Its density is characters per tag, lowered where links make up much of th
 element on the way from the subtree with the largest sum of densities up to the body sets a threshold for
 the whole page, and the article is the smallest part of the page that holds every block as dense as that.
 Inside it, only menus and groups of related links are left out; headings, paragraphs and references stay
-even where they are links as a whole.
+even where they are links as a whole. A title and an opening paragraph that stand before that part belong to
+the article as well.
 
 Parts without article text (navigation, forms, scripts, adverts, comments and the like) are recognised by
 name, role or class and do not count, unless they are wrappers that hold the article itself.
@@ -34,8 +35,10 @@ NEVER = frozenset("button head iframe noscript object script select style svg te
 BESIDE = frozenset("aside dialog footer menu nav".split())
 ROLES = frozenset("alert banner complementary contentinfo dialog menu navigation search".split())
 #: Words in class or id for parts beside the article, and for parts that may well be longer than it.
-NAMES = frozenset(("ad ads advert advertisement adverts banner breadcrumb breadcrumbs footer menu modal nav navbar navigation notice "
-                   "notices popup promo share sharing sidebar social sponsor sponsored").split())
+NAMES = frozenset("ad ads advert advertisement adverts banner footer modal notice notices popup promo sidebar sponsor sponsored".split())
+#: Words for groups of links and buttons. A part with so many characters of text, most of it unlinked, is none of these.
+LINK_NAMES = frozenset("breadcrumb breadcrumbs menu nav navbar navigation share sharing social".split())
+LEAST_TEXT = 150
 LONG_NAMES = frozenset("comment comments consent cookie cookies disqus newsletter related subscribe".split())
 #: First words of classes that tell what else is on the page, such as with-sidebar.
 MODIFIERS = frozenset("has no with without".split())
@@ -112,7 +115,7 @@ class Page(HTMLParser):
             self.under_cited = True
 
     def _kind(self, tag: str, attrs: dict[str, str | None]) -> str | None:
-        """Why an element may hold no article text: never, beside, long or named; None for all others."""
+        """Why an element may hold no article text: never, beside, long, named or links; None for all others."""
         if tag in NEVER:
             return "never"
         if tag in BESIDE or tag == "header" and not self.counts.get("article") and not self.counts.get("main"):
@@ -123,7 +126,9 @@ class Page(HTMLParser):
                  for words in [re.split(r"[^a-z]+", name)] if words[0] not in MODIFIERS for word in words}
         if not LONG_NAMES.isdisjoint(names):
             return "long"
-        return "named" if tag == "form" or "hidden" in attrs or (attrs.get("role") or "").lower() in ROLES or not NAMES.isdisjoint(names) else None
+        if tag == "form" or "hidden" in attrs or (attrs.get("role") or "").lower() in ROLES or not NAMES.isdisjoint(names):
+            return "named"
+        return None if LINK_NAMES.isdisjoint(names) else "links"
 
     def _measure(self) -> None:
         """Sets the characters of each element's own text, and which elements lie in links or are skipped.
@@ -142,10 +147,13 @@ class Page(HTMLParser):
                 self.lengths[element] += len("".join(text.split()))
 
         whole = [0 if linked else length for length, linked in zip(self.lengths, self.in_link)]
-        counted, articles, main = whole[:], [0] * size, [False] * size
+        counted, articles, main, total = whole[:], [0] * size, [False] * size, self.lengths[:]
         for i in range(size - 1, 0, -1):
             up = self.parents[i]
             whole[up] += whole[i]
+            total[up] += total[i]
+            if self.kinds[i] == "links":
+                self.kinds[i] = None if whole[i] >= LEAST_TEXT and 2 * whole[i] > total[i] else "named"
             counted[up] += 0 if self.kinds[i] else counted[i]
             if self.kinds[i] == "long":
                 articles[i] = 0  # comments and teasers are often articles of their own
@@ -212,6 +220,21 @@ def article_root(page: Page, dense: list[bool], best: int) -> int:
     return root
 
 
+def openings(page: Page, root: int, chars: list[int], link_chars: list[int]) -> set[int]:
+    """Blocks before the article's root that open it: headings and paragraphs beside the root, and what follows the page's title."""
+    found, at = set(), root
+    if page.tags[root] in ("article", "main"):
+        return found
+    while at and page.tags[at] != "body":
+        up, tags = page.parents[at], HEADINGS | {"p"} if at == root else {"h1"}
+        before = [i for i in range(up + 1, at) if page.parents[i] == up]
+        opening = [i for i, end in zip(before, [*before[1:], at]) if page.tags[i] in BLOCKS and not page.skipped[i]
+                   and 2 * link_chars[i] < chars[i] and not tags.isdisjoint(page.tags[i:end])]
+        found |= {i for i in before if opening and i >= opening[0] and 2 * link_chars[i] < chars[i]}
+        at = up
+    return found
+
+
 def link_groups(page: Page, chars: list[int], link_chars: list[int]) -> list[bool]:
     """Which elements are menus or groups of related links: nearly all their text is links, and several of these stand in no
     heading, paragraph or list of references."""
@@ -237,8 +260,9 @@ def main_text(html: str | None) -> str:
         threshold, at = min(threshold, density[at]), page.parents[at] if page.tags[at] != "body" else -1
     best = article_root(page, [d >= threshold and 2 * l <= c for d, l, c in zip(density, link_chars, chars)], best)
     inside, groups = [False] * len(sums), link_groups(page, chars, link_chars)
-    for i in range(best, len(sums)):
-        inside[i] = i == best or page.parents[i] >= best and inside[page.parents[i]] and not page.skipped[i] and not groups[i]
+    roots = openings(page, best, chars, link_chars) | {best}
+    for i in range(min(roots), len(sums)):
+        inside[i] = i in roots or i > 0 and inside[page.parents[i]] and not page.skipped[i] and not groups[i]
     blocks, block = [], []
     for element, text in [*page.texts, (0, None)]:
         if text is None:

@@ -58,3 +58,7 @@ def test_held_out_accuracy(spark, small_root):
     labelled = found.join(documents.where("lang is not null and text rlike '\\\\p{L}'"), "doc_id").where("held_out")
     assert labelled.count() > 100
     assert labelled.select(F.avg((F.col("lang_pred") == F.col("lang")).cast("double"))).first()[0] > 0.97
+
+
+def test_rare_ideographs_are_letters():
+    assert count_sequences(["\U00020000\U0002A6D6\U00031350", "1 \U0001F600", None])[1].tolist() == [3, 0, 0]

@@ -42,6 +42,23 @@ def test_wrappers_that_hold_the_article():
         assert main_text(f"<body><header>Site</header>{start}{inner}{end}<footer>End</footer></body>").split("\n") == [" ".join([text] * 2), " ".join([text] * 3)]
 
 
+def test_title_and_lead_before_the_text():
+    # Layouts made up for the test; only the last block of each page is long.
+    text, lead = (WORDS * 4).strip(), "A short lead."
+    body = f"<div class=text><p>{text}</p><p>{text}</p><p>{text}</p></div><div>Imprint</div>"
+    menu = "<div><a href=/>Home</a></div><ul class=menu><li><a href=/a>A</a></ul>"
+    assert main_text(f"<body>{menu}<h1>Title</h1>{body}").split("\n") == ["Title", text, text, text]
+    assert main_text(f"<body>{menu}<h1>Title</h1><div><p>{lead}</p></div>{body}").split("\n") == ["Title", lead, text, text, text]
+    assert main_text(f"<body>{menu}<h1>Title</h1><div>{body}</div>").split("\n")[:2] == ["Title", text]
+
+
+def test_sections_named_like_link_groups():
+    text = (WORDS * 4).strip()
+    page = (f"<body><article><h1>Title</h1><p>{text}</p><section class=share><h2>Share prices</h2><p>{text}</p></section>"
+            "<div class=share>Share <a href=/x>here</a> <a href=/y>there</a></div></article>")
+    assert main_text(page).split("\n") == ["Title", text, "Share prices", text]
+
+
 def test_odd_pages():
     assert [main_text(p) for p in (None, "", "<p>", "just text", "<p>a<", "<nav>menu</nav>", "</div></p>x")] == ["", "", "", "just text", "a<", "", "x"]
     assert main_text("<div>" * 50_000 + "deep") == "deep"
