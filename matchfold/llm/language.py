@@ -105,12 +105,14 @@ class LanguageModel:
     reach: np.ndarray
 
     def predict(self, texts: list[str | None]) -> pd.DataFrame:
-        """Language, cosine of the nearest centroid, and whether it is too far away, of each text."""
+        """Language, cosine of the nearest centroid, and whether it is too far away, of each text.
+
+        Without any language to compare with, all are undetermined and only texts without a letter are rejected."""
         parts = []
         for at in range(0, len(texts), SLICE_TEXTS):
             counts, letters = count_sequences(texts[at:at + SLICE_TEXTS])
             if not self.languages:
-                parts.append(pd.DataFrame({"lang": [UNDETERMINED] * len(counts), "score": 0.0, "rejected": True}))
+                parts.append(pd.DataFrame({"lang": [UNDETERMINED] * len(counts), "score": 0.0, "rejected": letters == 0}))
                 continue
             cosines = weigh(counts, self.weights) @ self.centroids.T
             nearest = cosines.argmax(axis=1)
@@ -196,7 +198,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame) -> DataFrame:
-    """The documents whose language could be told, all columns kept. Learns from the documents' own lang labels."""
+    """The documents whose language could be told, all columns kept. Learns from the documents' own lang labels;
+    where there are none, every text with a letter stays."""
     found = "__language"
     marked = documents.withColumn(found, detect_language(F.col("text"), fit_languages(documents)))
     return marked.where(~F.col(found)["rejected"]).drop(found)

@@ -49,6 +49,8 @@ def test_nothing_to_learn_from(spark):
     model = fit_languages(empty)
     assert [r.f.lang for r in spark.createDataFrame([("abc",)], "text string").select(detect_language(F.col("text"), model).alias("f")).collect()] == ["und"]
     assert empty.select(detect_language(F.col("text"), model)).count() == 0
+    unlabelled = spark.createDataFrame([(1, "some text", None), (2, "12", None), (3, None, None)], "doc_id bigint, text string, lang string")
+    assert [r.doc_id for r in language.keep_identified(unlabelled).collect()] == [1]
 
 
 def test_held_out_accuracy(spark, small_root):
