@@ -129,7 +129,10 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     def exists(self, table: str) -> bool:
-        """Whether ``table`` has been written; looked up on storage once, then remembered."""
+        """Whether ``table`` has been written; looked up on storage once, then remembered. Predictions are
+        published slice by slice, also by others, so they are always looked up."""
+        if table == "predictions":
+            return bool(self.predictions.current())
         if table not in self._known:
             # With the schema given, resolving the path lists files but reads no footers.
             self._known[table] = read_if_present(self.spark, self.path(table), CONTRACTS[table].schema) is not None

@@ -58,6 +58,17 @@ def test_replace_cascades_and_append_continues_keys(spark):
     assert os.path.isdir(w.path("fact_matches"))
 
 
+def test_new_countries_empty_predictions_published_in_between(spark):
+    w = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    countries = spark.createDataFrame([(1, "A", None, None)], CONTRACTS["dim_country"].schema)
+    w.replace("dim_country", countries)
+    for version in ("v1", "v2"):
+        w.replace_slice(spark.createDataFrame([(1, 1, 7, "winner", None, version, None)], CONTRACTS["predictions"].schema), version, 7)
+    assert w.read("predictions").count() == 2
+    w.replace("dim_country", countries)
+    assert w.read("predictions").count() == 0
+
+
 def test_writes_are_counted_while_written(spark):
     w = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
     countries = spark.createDataFrame([(1, "A", None, None), (2, "B", "X", 3)], CONTRACTS["dim_country"].schema)
