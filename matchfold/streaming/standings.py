@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchfold.plans.standings import GROUP, MATCH, final_reports, group_tables, scheduled_matches
-from matchfold.streaming.snapshots import EDITION, _read_or_empty, replace_partitions, run_to_end, upsert_partitions
+from matchfold.streaming.snapshots import EDITION, _read_or_empty, replace_editions, run_to_end, upsert_editions
 
 _edition = [T.StructField("competition", T.StringType()), T.StructField("year", T.LongType())]
 RESULT_SCHEMA = T.StructType([T.StructField("team_a", T.StringType()), T.StructField("team_b", T.StringType()),
@@ -35,9 +35,9 @@ class LiveStandings:
         updates = updates.select(*MATCH, "last.goals_a", "last.goals_b").checkpoint(eager=True)
         if updates.isEmpty():
             return
-        results = upsert_partitions(self.spark, updates, f"{self.root}/results", MATCH, RESULT_SCHEMA)
+        results = upsert_editions(self.spark, updates, f"{self.root}/results", MATCH, RESULT_SCHEMA)
         touched = results.select(*EDITION).distinct()
-        replace_partitions(group_tables(self.scheduled.join(touched, EDITION, "left_semi"), results), f"{self.root}/tables", EDITION)
+        replace_editions(group_tables(self.scheduled.join(touched, EDITION, "left_semi"), results), f"{self.root}/tables")
 
     def start(self, reports: DataFrame):
         """The writer of the stream ``reports``; it resumes from its checkpoint below ``root``."""
