@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from matchfold.plans.evaluation import calibration, drift, forecast_past_titles, rescore
-from matchfold.plans.model import TARGETS, BoosterSettings, numeric_features, roc_auc
+from matchfold.plans.model import TARGETS, BoosterSettings, held_out_scores, numeric_features, roc_auc
 
 # A few trees are enough to check what goes into the models and comes out; the library default is 200.
 SETTINGS = BoosterSettings(trees=6)
@@ -42,6 +42,12 @@ def test_past_titles_are_forecast_from_earlier_editions_only(spark):
     assert found[2016].champion_position > 1
 
 
+def test_held_out_rows_are_scored_in_one_pass(spark, capsys):
+    scored, _ = held_out_scores(made_up_features(spark), SETTINGS)
+    scored.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1  # not one for each stage and fold
+
+
 def test_calibration_adds_up(spark):
     features = made_up_features(spark).withColumn("finalist", F.when((F.col("version") == 2000) & (F.col("competition") == "GC"), F.col("finalist")).otherwise(F.col("finalist") * 0))
     rows = calibration(features.unionByName(features.where("team = 'T1'")), SETTINGS).collect()
