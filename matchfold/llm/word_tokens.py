@@ -16,7 +16,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words remembered by a process, characters of a long text split at once, and the longest word merged in arrays.
-MEMORY_WORDS, SPLIT_CHARS, ARRAY_BYTES = 200_000, 1 << 20, 48
+MEMORY_WORDS, SPLIT_CHARS, ARRAY_BYTES = 400_000, 1 << 20, 48
 #: Words in these characters are the same under Unicode composition, and each character has one lower-case form.
 COMMON = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
 #: The tokenizer's own split of such words, and the space put between words.
@@ -121,19 +121,22 @@ class WordTokenizer:
         # Only this split of words is known here; a tokenizer with another one goes through the library.
         known = json.dumps(SPLIT_RULE) in definition and not model.get("dropout") and not model.get("ignore_merges")
         self.merges = PairMerges(model["vocab"], model["merges"], model.get("end_of_word_suffix") or "") if known else None
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids, self.starts = np.empty(0, "<u4"), np.zeros(1, np.int64)
 
+    def _keep_only(self, words: list[str]) -> None:
+        """Forget all other words. Those that are in use again are likely to come up often."""
+        at = np.array([self.known[word] for word in words], np.int64)
+        ids, sizes = self._look_up(words) if words else self.ids[:0], self.starts[at + 1] - self.starts[at]
+        self.known, self.ids, self.starts = dict(zip(words, range(len(words)))), ids, np.append(0, np.cumsum(sizes))
+
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Little-endian unsigned 32-bit ids of each text, without special tokens around it."""
         parts = [[part.replace("\n", " ").split(" ") for part in split_text(text or "")] for text in texts]
-        new = {word for words in parts for part in words for word in part if word not in self.known}
+        used = set().union(*(part for words in parts for part in words))
+        new = used.difference(self.known)
         if len(self.known) + len(new) > MEMORY_WORDS:
-            self._forget()
-            new = {word for words in parts for part in words for word in part}
+            self._keep_only(list(used - new))
         if new:
             self._learn(list(new))
         return [np.concatenate([np.empty(0, "<u4"), *map(self._look_up, words)]) for words in parts]
@@ -162,8 +165,8 @@ class WordTokenizer:
         if not words:
             return np.empty(0, np.int64), np.empty(0, np.int64)
         parts = SPLIT.findall(" ".join(words).lower())
-        numbers: dict[str, int] = {" ": 0}
-        at = np.array([numbers.setdefault(p, len(numbers)) for p in parts])
+        numbers = {part: number for number, part in enumerate(dict.fromkeys([" ", *parts]))}
+        at = np.fromiter(map(numbers.__getitem__, parts), np.int64, len(parts))
         ids, sizes = self.merges.encode([p.encode() for p in numbers])
         starts, word = np.cumsum(sizes) - sizes, np.cumsum(at == 0)[at > 0]
         at = at[at > 0]

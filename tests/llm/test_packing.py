@@ -28,6 +28,17 @@ def test_tokens_equal_the_librarys(library, monkeypatch, memory, split):
         [[], *(library.encode(t, add_special_tokens=False).ids for t in texts)]
 
 
+def test_words_in_use_stay_when_the_memory_is_full(library, monkeypatch):
+    monkeypatch.setattr(word_tokens, "MEMORY_WORDS", 4)
+    tokenizer, learned = WordTokenizer(library.to_str()), []
+    learn = tokenizer._learn
+    monkeypatch.setattr(tokenizer, "_learn", lambda words: (learned.append(sorted(words)), learn(words)))
+    texts = ["one two three", "two three four five", "five two six"]
+    for text in texts:
+        assert [ids.tolist() for ids in tokenizer.encode([text])] == [library.encode(text, add_special_tokens=False).ids]
+    assert learned == [["one", "three", "two"], ["five", "four"], ["six"]]
+
+
 def random_histogram(seed, pieces, capacity, few):
     pick = np.random.default_rng(seed)
     lengths = pick.choice(pick.integers(1, capacity + 1, few), pieces) if few else np.clip(pick.lognormal(5, 1.5, pieces), 1, capacity).astype(int)
