@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,6 +57,8 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = CAPACI
                         for doc, tokens in zip(part["doc_id"], tokenizer.encode(part["text"].tolist()))
                         for n, ids in enumerate(_pieces(np.append(tokens, np.array([END_TOKEN], "<u4")), capacity))]
                 yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"]).astype({"doc_id": "Int64"})
+            # Python processes outlive their tasks, and would keep the room of past batches from later steps.
+            pa.default_memory_pool().release_unused()
 
     return documents.select(F.col("doc_id").cast("bigint"), "text").mapInPandas(
         cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
